@@ -22,6 +22,7 @@ the summary table has one row per block.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,36 +61,41 @@ def carry_forward(
     blk = "_blk"
     keys = [*sequence_cols, blk]
     src = {c.name: f"_src_{c.name}" for c in carries}
-    staged = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block_size)))
+    # Rows without a sequence key belong to no sequence; dropping them up
+    # front also keeps both uses of the windowed rows identical, so Spark
+    # scans and shuffles the input once.
+    staged = df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in sequence_cols]))
+    staged = staged.withColumn(blk, F.floor(F.col(order_col) / F.lit(block_size)))
     for c in carries:
         staged = staged.withColumn(src[c.name], c.expr)
 
     w = Window.partitionBy(*keys).orderBy(order_col)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    inner = {}
+    inner, running = {}, {}
     for c in carries:
         s = F.col(src[c.name])
-        if c.mode == "last":
-            inner[c.name] = F.last(s, ignorenulls=True).over(upto)
-        elif c.mode == "last_before":
-            inner[c.name] = F.last(s, ignorenulls=True).over(before)
+        if c.mode in ("last", "last_before"):
+            running[c.name] = F.last(s, ignorenulls=True).over(upto)
+            inner[c.name] = running[c.name] if c.mode == "last" else F.last(s, ignorenulls=True).over(before)
         elif c.mode == "count":
-            inner[c.name] = F.count(s).over(upto)
+            running[c.name] = F.count(s).over(upto)
+            inner[c.name] = running[c.name]
         else:
             raise ValueError(f"unknown carry mode {c.mode!r}")
-    windowed = staged.select("*", *[v.alias(f"_in_{k}") for k, v in inner.items()])
+    windowed = staged.select(
+        *df.columns,
+        blk,
+        *[v.alias(f"_in_{k}") for k, v in inner.items()],
+        *[v.alias(f"_run_{k}") for k, v in running.items()],
+    )
 
-    summary_aggs = []
-    for c in carries:
-        s = F.col(src[c.name])
-        if c.mode == "count":
-            summary_aggs.append(F.count(s).alias(f"_blk_{c.name}"))
-        else:
-            summary_aggs.append(
-                F.max_by(s, F.when(s.isNotNull(), F.col(order_col))).alias(f"_blk_{c.name}")
-            )
-    summary = windowed.groupBy(*keys).agg(*summary_aggs)
+    # The block's outgoing value is the running value at its last row; taking
+    # it from the window output (not from the raw rows) lets the aggregate
+    # reuse the window's partitioning instead of re-reading the input.
+    summary = windowed.groupBy(*keys).agg(
+        *[F.max_by(F.col(f"_run_{c.name}"), F.col(order_col)).alias(f"_blk_{c.name}") for c in carries]
+    )
 
     earlier = Window.partitionBy(*sequence_cols).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     incoming = []
@@ -106,7 +112,7 @@ def carry_forward(
     for c in carries:
         i, o = F.col(f"_in_{c.name}"), F.col(f"_cin_{c.name}")
         outputs.append((i + o if c.mode == "count" else F.coalesce(i, o)).alias(c.name))
-    drop = [blk, *src.values(), *[f"_in_{c.name}" for c in carries], *[f"_cin_{c.name}" for c in carries]]
+    drop = [blk, *[f"_{p}_{c.name}" for p in ("in", "run", "cin") for c in carries]]
     return joined.select("*", *outputs).drop(*drop)
 
 
