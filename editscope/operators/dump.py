@@ -34,15 +34,17 @@ REVISIONS_SCHEMA = (
 )
 
 
-def line_features(lines: DataFrame) -> DataFrame:
+def line_features(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Per line: opening / closing flags and the element texts the rules read.
 
-    Lines that carry none of them are dropped before any shuffle.
+    Lines that carry none of them are dropped before any shuffle.  ``extra``
+    columns are passed through.
     """
     ln = F.col("line")
     feats = lines.select(
         "file_name",
         "line_no",
+        *extra,
         ln.contains("<revision>").alias("is_open"),
         ln.contains("</revision>").alias("is_close"),
         first_tag_text(ln, "title").alias("title"),
@@ -56,26 +58,33 @@ def line_features(lines: DataFrame) -> DataFrame:
     )
 
 
-def extract_revisions(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+def extract_revisions(lines: DataFrame, block_size: int = DEFAULT_BLOCK, block_col: str | None = None) -> DataFrame:
     """One row per revision: ``source_file, rev_seq, article_title, username, ip, comment``.
 
     ``rev_seq`` is the 1-based position of the revision among its file's
     revisions in line order; ``article_title`` is NULL for revisions before
-    any title.
+    any title.  ``line_no`` only has to increase along a file; with
+    ``block_col`` (see :func:`editscope.sources.textfiles.read_text_splits`)
+    it only has to increase within each block.
     """
-    feats = line_features(lines)
+    feats = line_features(lines, (block_col,) if block_col else ())
+    here = F.struct(block_col, "line_no") if block_col else F.col("line_no")
     filled = carry_forward(
         feats,
         ["file_name"],
         "line_no",
         [
-            Carry("open_ln", F.when(F.col("is_open"), F.col("line_no")), "last"),
+            Carry("open_ln", F.when(F.col("is_open"), here), "last"),
             Carry("open_seq", F.when(F.col("is_open"), F.lit(1)), "count"),
-            Carry("close_before", F.when(F.col("is_close"), F.col("line_no")), "last_before"),
+            Carry("close_before", F.when(F.col("is_close"), here), "last_before"),
             Carry("title_before", F.col("title"), "last_before"),
         ],
         block_size,
+        block_col,
     )
+    if block_col:
+        # Positions restart in every block: compare (block, position) pairs.
+        filled = filled.withColumn("line_no", F.struct(block_col, "line_no"))
     member = filled.filter(
         F.col("open_ln").isNotNull()
         & (F.col("close_before").isNull() | (F.col("close_before") < F.col("open_ln")))
@@ -112,7 +121,7 @@ def revision_flags(revisions: DataFrame) -> DataFrame:
 
 
 def legacy_comment_flags(revisions: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Revision flags with the original line mapper's comment carry-over.
+    """Revision flags with comment carry-over between revisions (compatibility mode).
 
     Walking a file's revisions in order, a contributor-less revision with a
     comment makes that comment pending (replacing an older pending one); an

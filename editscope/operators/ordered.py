@@ -52,11 +52,15 @@ def carry_forward(
     order_col: str,
     carries: list[Carry],
     block_size: int = DEFAULT_BLOCK,
+    block_col: str | None = None,
 ) -> DataFrame:
     """Add one column per :class:`Carry`, computed in ``order_col`` order within each sequence.
 
     ``order_col`` must be an integral column whose values are unique within a
-    sequence (a line number, a position).
+    sequence (a line number, a position).  Blocks are ``order_col`` divided
+    by ``block_size``, or the values of ``block_col`` when given (for example
+    the input split a row was read from); rows are then ordered by block
+    first and ``order_col`` second.
     """
     blk = "_blk"
     keys = [*sequence_cols, blk]
@@ -65,7 +69,8 @@ def carry_forward(
     # front also keeps both uses of the windowed rows identical, so Spark
     # scans and shuffles the input once.
     staged = df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in sequence_cols]))
-    staged = staged.withColumn(blk, F.floor(F.col(order_col) / F.lit(block_size)))
+    block = F.col(block_col) if block_col else F.floor(F.col(order_col) / F.lit(block_size))
+    staged = staged.withColumn(blk, block)
     for c in carries:
         staged = staged.withColumn(src[c.name], c.expr)
 

@@ -84,7 +84,7 @@ def revision_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def contributor_stats_legacy_comments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Contributor counts with the line mapper's comment carry-over, for comparison with its output."""
+    """Contributor counts with comment carry-over, matching counts made by line-at-a-time mappers."""
     flags = dump.legacy_comment_flags(dump_revisions(spark, source_dir))
     return contributors.contributor_stats(flags)
 

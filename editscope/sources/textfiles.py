@@ -55,6 +55,25 @@ def read_numbered_lines(
     )
 
 
+def read_text_splits(spark: SparkSession, path: str | list[str], file_col: str = "file_name") -> DataFrame:
+    """Read text files as ``(file_col, split_start, line_no, line)`` without any join.
+
+    ``split_start`` is the byte offset of the input split a line was read
+    from and ``line_no`` increases along the lines of one split (it is not a
+    line number).  Ordering by ``(split_start, line_no)`` gives file order,
+    which is all the dump parser needs (pass ``block_col="split_start"`` to
+    :func:`editscope.operators.dump.extract_revisions`).  The raw text is
+    never shuffled to number its lines.
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    return spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_name").alias(file_col),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
 def write_text_lines(df: DataFrame, path: str, column: str = "line") -> None:
     """Write one string column as newline-separated text: no header, quoting or escaping."""
     df.select(F.col(column).alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)

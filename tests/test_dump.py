@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import lines_df
 from editscope.operators import articles, contributors, dump
-from editscope.sources.textfiles import read_numbered_lines
+from editscope.sources.textfiles import read_numbered_lines, read_text_splits
 
 SMALL_DUMP = """<mediawiki>
   <page>
@@ -155,3 +155,21 @@ def test_raw_dump_files_round_trip(spark, small_lines, tmp_path, codec):
     revs = dump.extract_revisions(lines)
     counts = _counts(articles.article_edit_counts(revs), "article_title", "edit_count")
     assert counts == {"R&amp;D": (3,), "Talk:Tea": (5,)}
+
+
+def test_raw_splits_give_the_same_revisions(spark, tmp_path):
+    folder = tmp_path / "splits"
+    folder.mkdir()
+    (folder / "a.xml").write_text(SMALL_DUMP + "\n", encoding="utf-8")
+    (folder / "b.xml").write_text(CUT_DUMP + "\n", encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "61")
+    try:
+        splits = read_text_splits(spark, str(folder))
+        assert splits.select("split_start").distinct().count() > 4
+        got = sorted(tuple(r) for r in dump.extract_revisions(splits, block_col="split_start").collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    numbered = lines_df(spark, "a.xml", SMALL_DUMP + "\n").unionByName(lines_df(spark, "b.xml", CUT_DUMP + "\n"))
+    want = sorted(tuple(r) for r in dump.extract_revisions(numbered).collect())
+    assert got == want
