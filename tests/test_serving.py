@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from editscope.operators import serving
+from editscope.operators.ordered import positions
 
 PUTS = [
     (1, "Zinc", "stats", "tier", "high"),
@@ -74,3 +75,13 @@ def test_contention_cells(spark):
     got = {(r.row_key, r.column_name): r.value for r in cells.collect()}
     assert got[("Big", "stats:tier")] == "extreme" and got[("Big", "stats:edit_count")] == "12000"
     assert ("Zero", "stats:tier") not in got and got[("Neg", "stats:tier")] == "low"
+
+
+def test_positions_are_dense_and_ordered(spark):
+    rows = [(f"t{i % 37}", (i * 7919) % 101) for i in range(500)]
+    df = spark.createDataFrame(rows, "article_title string, edit_count bigint").repartition(7)
+    placed = positions(df, [F.desc("edit_count"), F.asc("article_title")]).collect()
+    by_pos = sorted(placed, key=lambda r: r.position)
+    assert [r.position for r in by_pos] == list(range(1, 501))
+    keys = [(-r.edit_count, r.article_title) for r in by_pos]
+    assert keys == sorted(keys)
