@@ -110,6 +110,27 @@ def extract_revisions(lines: DataFrame, block_size: int = DEFAULT_BLOCK, block_c
     )
 
 
+def revision_titles(lines: DataFrame, block_size: int = DEFAULT_BLOCK, block_col: str | None = None) -> DataFrame:
+    """The title of every revision, one row per opening line: ``file_name, article_title``.
+
+    Equivalent to projecting :func:`extract_revisions` to its titles, but
+    only title and opening lines are shuffled and only the title is carried,
+    since every opening line is exactly one revision.
+    """
+    ln = F.col("line")
+    extra = (block_col,) if block_col else ()
+    feats = lines.select(
+        "file_name", "line_no", *extra,
+        ln.contains("<revision>").alias("is_open"),
+        first_tag_text(ln, "title").alias("title"),
+    ).filter(F.col("is_open") | F.col("title").isNotNull())
+    filled = carry_forward(
+        feats, ["file_name"], "line_no", [Carry("title_before", F.col("title"), "last_before")],
+        block_size, block_col,
+    )
+    return filled.filter("is_open").select("file_name", F.col("title_before").alias("article_title"))
+
+
 def revision_flags(revisions: DataFrame) -> DataFrame:
     """Per revision: the contributor identity and the 0/1 revert flag."""
     return revisions.select(

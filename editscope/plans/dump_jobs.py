@@ -29,7 +29,7 @@ def dump_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dump_article_edits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-title revision counts over the dump (not written)."""
-    return articles.article_edit_counts(dump_revisions(spark, source_dir))
+    return articles.article_edit_counts(dump.revision_titles(tables.dump_lines(spark, source_dir)))
 
 
 def dump_contributor_table(spark: SparkSession, source_dir: str) -> DataFrame:

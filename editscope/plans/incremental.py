@@ -78,7 +78,7 @@ class ArticleCountStore:
         if not files:
             return 0
         new_lines = lines.filter(F.col("file_name").isin(files))
-        fresh = articles.article_edit_counts(dump.extract_revisions(new_lines))
+        fresh = articles.article_edit_counts(dump.revision_titles(new_lines))
         version = self.version(spark) + 1
         merged = articles.add_counts(self.current(spark), fresh)
         merged.write.mode("overwrite").parquet(self._version_path(version))

@@ -112,3 +112,14 @@ def test_bucket_and_tier_laws(spark, files):
     assert sum(tiers.values()) == n and len(tiers) == 4
     assert tiers["extreme"] + tiers["high"] + tiers["medium"] == articles.storm_candidates(counts).count()
     counts.unpersist()
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(files=files_strategy, block=st.integers(1, 9))
+def test_title_path_matches_full_revisions(spark, files, block):
+    text = {name: [render(k, i) for k, i in lines] for name, lines in files.items()}
+    rows = [(name, n + 1, line) for name, lines in text.items() for n, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    lean = articles.article_edit_counts(dump.revision_titles(df, block_size=block))
+    full = articles.article_edit_counts(dump.extract_revisions(df, block_size=block))
+    assert sorted(lean.collect()) == sorted(full.collect())
