@@ -26,14 +26,12 @@ class ServingStream:
     def __init__(self, base: str):
         self.table = VersionedTable(f"{base}/cells")
         self.checkpoint = f"{base}/checkpoint"
-        self.last_batch: int | None = None
 
     def start(self, puts: DataFrame, available_now: bool = True) -> StreamingQuery:
         def upsert(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
             merged = serving.upsert_cells(self.table.previous(spark, batch_id), serving.puts_as_cells(batch))
             serving.write_cells(merged, self.table.version_path(batch_id))
-            self.last_batch = batch_id
 
         writer = (
             puts.select("seq", "row_key", "family", "qualifier", "value")
@@ -44,7 +42,8 @@ class ServingStream:
         return writer.start()
 
     def read(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
-        version = self.last_batch if batch_id is None else batch_id
+        """The stored cells after ``batch_id``, by default after the newest committed batch."""
+        version = self.table.latest(spark) if batch_id is None else batch_id
         if version is None:
             raise RuntimeError("no batch has been applied yet")
         return self.table.read(spark, version).select("row_key", "column_name", "value", "seq", "first_seq")

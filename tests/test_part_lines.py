@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 from pyspark.sql import functions as F
 
 from editscope.operators import contributors, part_lines
@@ -122,3 +124,19 @@ def test_export_reads_back_under_the_strict_rule(spark, tmp_path):
     write_text_lines(merged.select(part_lines.count_lines_text(merged).alias("line")), out)
     text = read_text_lines(spark, out).select(F.lit("x").alias("part_file"), F.lit(1).alias("line_no"), "line")
     assert sorted(part_lines.merge_article_counts(text).collect()) == sorted(merged.collect())
+
+
+def test_clean_contributors_are_stored_sorted_across_part_files(spark, tmp_path):
+    stats = spark.createDataFrame(
+        [(f"user{i:03d}", 5 + (i * 37) % 50, i % 5) for i in range(300)],
+        "contributor string, edits bigint, reverts bigint",
+    ).repartition(6)
+    out = str(tmp_path / "clean")
+    write_tsv(contributors.clean_contributors(stats).orderBy(F.desc("edits"), F.asc("contributor")),
+              ["contributor", "edits", "reverts", "revert_ratio"], out)
+    lines = []
+    for part in sorted(glob.glob(f"{out}/part-*")):
+        with open(part, encoding="utf-8") as fh:
+            lines.extend(fh.read().splitlines())
+    keys = [(-int(x.split("\t")[1]), x.split("\t")[0]) for x in lines]
+    assert len(keys) == 300 and keys == sorted(keys)

@@ -105,9 +105,21 @@ def test_serving_stream_restart_matches_batch(spark, tmp_path):
     first = ServingStream(base)
     stop_after(first.start(parquet_stream(spark, land, max_files_per_trigger=1)), 2)
     second = ServingStream(base)
-    q = second.start(parquet_stream(spark, land, max_files_per_trigger=1))
-    q.awaitTermination()
-    last = second.last_batch if second.last_batch is not None else first.last_batch
-    got = sorted(tuple(r) for r in second.read(spark, last).collect())
+    second.start(parquet_stream(spark, land, max_files_per_trigger=1)).awaitTermination()
+    got = sorted(tuple(r) for r in ServingStream(base).read(spark).collect())
     want = sorted(tuple(r) for r in serving.upsert_cells(None, serving.puts_as_cells(df)).collect())
     assert got == want
+
+
+def test_bounded_dedup_forgets_only_old_ids(spark, tmp_path):
+    rows = [
+        (1, T0, T0, 1, 1, "A", "u", 1, None, None, False),
+        (2, T0, T0 + timedelta(minutes=1), 1, 1, "A", "u", 1, None, None, False),
+        (3, T0 + timedelta(days=2), T0 + timedelta(days=2), 2, 1, "A", "u", 1, None, None, False),
+    ]
+    land = str(tmp_path / "land")
+    _land(spark, rows, land, 3)
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    feed_streams.start_dedup_stream(parquet_stream(spark, land, max_files_per_trigger=1), sink, ckpt,
+                                    retention="1 day").awaitTermination()
+    assert sorted(r.rev_id for r in spark.read.parquet(sink).collect()) == [1, 2]
