@@ -58,11 +58,21 @@ def dump_contributor_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_tsv(spark, out, [("contributor", "string"), ("edits", "bigint"), ("reverts", "bigint")])
 
 
-def write_revisions(revisions: DataFrame, path: str) -> None:
-    """Store the revisions table as Parquet, partitioned by dump file."""
-    revisions.repartition("source_file").sortWithinPartitions("source_file", "rev_seq").write.mode(
-        "overwrite"
-    ).partitionBy("source_file").parquet(path)
+def write_revisions(revisions: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Store the revisions table as Parquet, partitioned by dump file.
+
+    Rows are range-partitioned on ``(source_file, rev_seq)`` before the
+    write, so a file holding a large share of the dump is written by many
+    tasks (several part files in its folder), each in revision order.
+    """
+    (
+        revisions.repartitionByRange("source_file", "rev_seq")
+        .sortWithinPartitions("source_file", "rev_seq")
+        .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("source_file")
+        .parquet(path)
+    )
 
 
 def read_revisions(spark: SparkSession, path: str) -> DataFrame:

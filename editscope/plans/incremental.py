@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from editscope.config import run_dir
 from editscope.operators import articles, dump
-from editscope.plans.dump_jobs import read_revisions
+from editscope.plans.dump_jobs import read_revisions, write_revisions
 from editscope.plans.table_jobs import stored_article_edits
 from editscope.sources import tables
 
@@ -119,15 +119,7 @@ class RevisionIngest:
             if max_jobs is not None and jobs >= max_jobs:
                 break
             group = pending[start:start + files_per_job]
-            revisions = dump.extract_revisions(lines.filter(F.col("file_name").isin(group)))
-            (
-                revisions.repartition("source_file")
-                .sortWithinPartitions("source_file", "rev_seq")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("source_file")
-                .parquet(self.table)
-            )
+            write_revisions(dump.extract_revisions(lines.filter(F.col("file_name").isin(group))), self.table)
             self.ledger.append(spark, group, jobs)
             jobs += 1
         return jobs
