@@ -46,11 +46,15 @@ def edit_distribution(article_edits: DataFrame) -> DataFrame:
     )
 
 
-def storm_candidates(article_edits: DataFrame, threshold: int = STORM_THRESHOLD) -> DataFrame:
-    """Every article with strictly more than ``threshold`` edits, most edited first."""
-    return article_edits.filter(F.col("edit_count") > threshold).orderBy(
+def storm_candidates(article_edits: DataFrame, threshold: int = STORM_THRESHOLD, n: int | None = None) -> DataFrame:
+    """Articles with strictly more than ``threshold`` edits, most edited first.
+
+    All of them by default; ``n`` caps the list for display.
+    """
+    ordered = article_edits.filter(F.col("edit_count") > threshold).orderBy(
         F.desc("edit_count"), F.asc("article_title")
     )
+    return ordered.limit(n) if n else ordered
 
 
 def tier_counts(article_edits: DataFrame) -> DataFrame:

@@ -55,6 +55,21 @@ def read_numbered_lines(
     )
 
 
+def read_part_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of part files as ``(part_file, line_no, line)``.
+
+    ``part_file`` is ``<folder name>/<file name>`` (for example
+    ``edit_counts/part-00003``), the shape of the stored line tables, so the
+    merge, quarantine and load jobs run on files a previous stage wrote.
+    Hidden files (``_SUCCESS``, ``.crc``) are skipped by the reader.
+    """
+    folder = path.rstrip("/").rsplit("/", 1)[-1]
+    numbered = read_numbered_lines(spark, path, file_col="_file")
+    return numbered.select(
+        F.concat(F.lit(folder + "/"), F.col("_file")).alias("part_file"), "line_no", "line"
+    )
+
+
 def read_text_splits(spark: SparkSession, path: str | list[str], file_col: str = "file_name") -> DataFrame:
     """Read text files as ``(file_col, split_start, line_no, line)`` without any join.
 

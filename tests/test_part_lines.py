@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from editscope.operators import contributors, part_lines
 from editscope.plans.exchange import read_tsv, write_tsv
-from editscope.sources.textfiles import read_text_lines, write_text_lines
+from editscope.sources.textfiles import read_part_files, read_text_lines, write_text_lines
 
 
 def _lines(spark, rows):
@@ -140,3 +140,19 @@ def test_clean_contributors_are_stored_sorted_across_part_files(spark, tmp_path)
             lines.extend(fh.read().splitlines())
     keys = [(-int(x.split("\t")[1]), x.split("\t")[0]) for x in lines]
     assert len(keys) == 300 and keys == sorted(keys)
+
+
+def test_part_files_round_trip_through_text(spark, tmp_path):
+    folder = tmp_path / "edit_counts"
+    folder.mkdir()
+    # two shards of partial counts, as reducers would write them
+    (folder / "part-00000").write_text("Tea\t3\nshort\n\"Open\t6\n", encoding="utf-8")
+    (folder / "part-00001").write_text("Tea\t4\r\nZero\t0\n", encoding="utf-8")
+    (folder / "_SUCCESS").write_text("", encoding="utf-8")
+    lines = read_part_files(spark, str(folder))
+    got = sorted((r.part_file, r.line_no, r.line) for r in lines.collect())
+    assert got == [("edit_counts/part-00000", 1, "Tea\t3"), ("edit_counts/part-00000", 2, "short"),
+                   ("edit_counts/part-00000", 3, '"Open\t6'), ("edit_counts/part-00001", 1, "Tea\t4\r"),
+                   ("edit_counts/part-00001", 2, "Zero\t0")]
+    merged = {r.article_title: r.edit_count for r in part_lines.merge_article_counts(lines).collect()}
+    assert merged == {"Tea": 7, '"Open': 6, "Zero": 0}
