@@ -19,6 +19,7 @@ from editscope.operators import articles, dump
 from editscope.plans.dump_jobs import read_revisions, write_revisions
 from editscope.plans.table_jobs import stored_article_edits
 from editscope.sources import tables
+from editscope.streaming.feed_streams import StormTable, parquet_stream, revision_title_counts
 
 LEDGER_SCHEMA = StructType([StructField("file_name", StringType()), StructField("version", LongType())])
 
@@ -140,3 +141,19 @@ def revisions_ingest_resume(spark: SparkSession, source_dir: str) -> DataFrame:
     ingest.run(spark, lines, files_per_job=1, max_jobs=1)
     ingest.run(spark, lines, files_per_job=1)
     return ingest.read(spark)
+
+
+def revisions_storm_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Storm table kept by a stream over the revisions table as the dump ingest lands files.
+
+    The ingest writes one dump file per job; the stream reads the revisions
+    folder one landed file at a time (no deduplication is needed: each
+    revision is written once) and keeps lifetime counts per title.
+    """
+    base = run_dir(spark, "revisions_storm_stream")
+    ingest = RevisionIngest(f"{base}/ingest")
+    ingest.run(spark, tables.dump_lines(spark, source_dir), files_per_job=1)
+    table = StormTable(f"{base}/storm")
+    revisions = parquet_stream(spark, ingest.table, max_files_per_trigger=1)
+    table.start_counts(revision_title_counts(revisions)).awaitTermination()
+    return table.read(spark)

@@ -6,11 +6,14 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from conftest import lines_df
 from editscope.operators import articles, feed, serving
+from editscope.plans.incremental import RevisionIngest
 from editscope.streaming import feed_streams
 from editscope.streaming.feed_streams import StormTable, parquet_stream, stop_after
 from editscope.streaming.serving_stream import ServingStream
 from editscope.streaming.sinks import UpdateLog
+from test_dump import CUT_DUMP, SMALL_DUMP
 
 SCHEMA = (
     "feed_offset bigint, event_ts timestamp, received_ts timestamp, rev_id bigint, page_id bigint, "
@@ -123,3 +126,13 @@ def test_bounded_dedup_forgets_only_old_ids(spark, tmp_path):
     feed_streams.start_dedup_stream(parquet_stream(spark, land, max_files_per_trigger=1), sink, ckpt,
                                     retention="1 day").awaitTermination()
     assert sorted(r.rev_id for r in spark.read.parquet(sink).collect()) == [1, 2]
+
+
+def test_storm_table_over_landed_revisions(spark, tmp_path):
+    lines = lines_df(spark, "a.xml", SMALL_DUMP).unionByName(lines_df(spark, "b.xml", CUT_DUMP))
+    ingest = RevisionIngest(str(tmp_path / "ingest"))
+    ingest.run(spark, lines, files_per_job=1)
+    table = StormTable(str(tmp_path / "storm"), threshold=2)
+    table.start_counts(feed_streams.revision_title_counts(
+        parquet_stream(spark, ingest.table, max_files_per_trigger=1))).awaitTermination()
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [("R&amp;D", 3), ("Talk:Tea", 5)]
