@@ -131,6 +131,39 @@ def revision_titles(lines: DataFrame, block_size: int = DEFAULT_BLOCK, block_col
     return filled.filter("is_open").select("file_name", F.col("title_before").alias("article_title"))
 
 
+def batch_view(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Per-title revision counts and the dump's latest ``<timestamp>``, from one scan.
+
+    Returns ``article_title, edit_count, latest_ts``: one row per title with
+    at least one revision, plus one row with a NULL title (``edit_count``
+    0) collecting the timestamp lines.  ``latest_ts`` is the latest
+    timestamp among the lines grouped into a row, so the maximum over the
+    whole view is the dump's latest timestamp (single-line revisions keep
+    theirs on their title's row).  Timestamp lines ride along the title
+    carry and are reduced to one maximum per task before the final shuffle,
+    so the dump is read once for both the batch counts and the speed layer's
+    cut-off.
+    """
+    ln = F.col("line")
+    ts = F.to_timestamp(first_tag_text(ln, "timestamp"), "yyyy-MM-dd'T'HH:mm:ssX")
+    feats = lines.select(
+        "file_name", "line_no",
+        ln.contains("<revision>").alias("is_open"),
+        first_tag_text(ln, "title").alias("title"),
+        ts.alias("ts"),
+    ).filter(F.col("is_open") | F.col("title").isNotNull() | F.col("ts").isNotNull())
+    filled = carry_forward(
+        feats, ["file_name"], "line_no", [Carry("title_before", F.col("title"), "last_before")], block_size
+    )
+    counted = F.col("is_open") & (F.length("title_before") > 0)
+    key = F.when(counted, F.col("title_before"))
+    return (
+        filled.filter(counted | F.col("ts").isNotNull())
+        .groupBy(key.alias("article_title"))
+        .agg(F.count_if(counted).alias("edit_count"), F.max("ts").alias("latest_ts"))
+    )
+
+
 def revision_flags(revisions: DataFrame) -> DataFrame:
     """Per revision: the contributor identity and the 0/1 revert flag."""
     return revisions.select(

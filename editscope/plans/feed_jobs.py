@@ -1,9 +1,10 @@
 """Speed layer batch jobs over the change feed, and the lambda views.
 
 The lambda views add to the dump's per-title counts the feed revisions
-saved after the dump's latest revision.  That cut-off is a scalar subquery
-(``DataFrame.scalar``), evaluated once by Spark and inlined into the filter,
-so no value passes through the Python driver.
+saved after the dump's latest revision.  The batch view and that cut-off
+come from one scan of the dump; the cut-off is then a scalar subquery
+(``DataFrame.scalar``) over the stored view, evaluated by Spark and inlined
+into the filter, so no value passes through the Python driver.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 from editscope.config import run_dir
 from editscope.functions import xml_escape
 from editscope.operators import approx, articles, contributors, dump, feed
-from editscope.plans.dump_jobs import dump_article_edits
 from editscope.sources import tables
 
 
@@ -72,19 +72,25 @@ def approx_distinct_contributors(spark: SparkSession, source_dir: str) -> DataFr
     return approx.approx_distinct_contributors(_feed(spark, source_dir))
 
 
-def speed_article_counts(dump_lines: DataFrame, feed_rows: DataFrame) -> DataFrame:
-    """Feed revisions newer than the dump, counted per title as the dump writes it."""
-    cutoff = dump.latest_dump_timestamp(dump_lines)
-    newer = feed_rows.filter(F.col("event_ts") > cutoff).withColumn(
-        "article_title", xml_escape("article_title")
-    )
+def speed_article_counts(feed_rows: DataFrame, cutoff) -> DataFrame:
+    """Feed revisions saved after ``cutoff``, counted per title as the dump writes it."""
+    newer = feed_rows.filter(F.col("event_ts") > cutoff).withColumn("article_title", xml_escape("article_title"))
     return feed.feed_article_counts(newer)
 
 
 def lambda_article_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Batch counts from the dump plus speed counts from newer feed revisions, per title."""
-    speed = speed_article_counts(tables.dump_lines(spark, source_dir), _feed(spark, source_dir))
-    return articles.add_counts(dump_article_edits(spark, source_dir), speed)
+    """Batch counts from the dump plus speed counts from newer feed revisions, per title.
+
+    The batch view (counts and the dump's latest timestamp, one dump scan)
+    is stored first; both the counts and the cut-off are then read from that
+    small table.
+    """
+    path = run_dir(spark, "lambda_batch_view")
+    dump.batch_view(tables.dump_lines(spark, source_dir)).write.mode("overwrite").parquet(path)
+    view = spark.read.parquet(path)
+    cutoff = view.select(F.max("latest_ts")).scalar()
+    batch = view.filter(F.col("article_title").isNotNull()).select("article_title", "edit_count")
+    return articles.add_counts(batch, speed_article_counts(_feed(spark, source_dir), cutoff))
 
 
 def lambda_storm_candidates(spark: SparkSession, source_dir: str) -> DataFrame:

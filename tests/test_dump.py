@@ -173,3 +173,17 @@ def test_raw_splits_give_the_same_revisions(spark, tmp_path):
     numbered = lines_df(spark, "a.xml", SMALL_DUMP + "\n").unionByName(lines_df(spark, "b.xml", CUT_DUMP + "\n"))
     want = sorted(tuple(r) for r in dump.extract_revisions(numbered).collect())
     assert got == want
+
+
+def test_batch_view_counts_titles_and_finds_the_latest_timestamp(spark):
+    text = "\n".join([
+        "<page>", "<title>A</title>",
+        "<revision>", "<timestamp>2020-01-01T00:00:00Z</timestamp>", "</revision>",
+        "<revision><timestamp>2024-05-06T07:08:09Z</timestamp></revision>",
+        "<title>B</title>", "<revision>", "<timestamp>2021-01-01T00:00:00Z</timestamp>", "</revision>",
+    ])
+    view = dump.batch_view(lines_df(spark, "v.xml", text), block_size=3)
+    counts = {r.article_title: r.edit_count for r in view.filter("article_title IS NOT NULL").collect()}
+    assert counts == {"A": 2, "B": 1}
+    latest = view.agg(F.max("latest_ts")).first()[0]
+    assert latest.strftime("%Y-%m-%d %H:%M:%S") == "2024-05-06 07:08:09"
