@@ -9,14 +9,16 @@ blocks of the ordering key:
 
 1. one window per ``(sequence, block)`` computes the running value inside
    the block;
-2. a per-block summary (one row per block) is aggregated from the same
-   partitions, so no extra shuffle of the rows is needed;
-3. a small window over the summaries carries each block's incoming value
-   from all earlier blocks;
-4. a join on ``(sequence, block)`` combines the two.
-
-Work per task is bounded by the block size whatever the skew of the data;
-the summary table has one row per block.
+2. a per-block summary (one row per block) is aggregated from the window's
+   own output, so the input is scanned and shuffled once;
+3. each block's incoming value - from all earlier blocks - is carried over
+   the summary table, which is the same problem one level up: it is solved
+   by the same blocked algorithm (``levels`` deep, chosen from the input's
+   size), and only the top level uses a window over a whole sequence, on at
+   most ``rows / block_size ** levels`` rows;
+4. a join on ``(sequence, block)`` combines running and incoming values.
+
+Work per task is bounded by the block size whatever the skew of the data.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK = 1 << 16
+MAX_LEVELS = 4
+
+_MODES = ("last", "last_before", "count", "sum_before")
 
 
 @dataclass(frozen=True)
@@ -38,7 +43,8 @@ class Carry:
 
     * ``"last"`` - last non-NULL value of ``expr`` up to and including the row;
     * ``"last_before"`` - last non-NULL value on a strictly earlier row;
-    * ``"count"`` - number of non-NULL values of ``expr`` up to and including the row.
+    * ``"count"`` - number of non-NULL values of ``expr`` up to and including the row;
+    * ``"sum_before"`` - sum of ``expr`` over strictly earlier rows (0 if none).
     """
 
     name: str
@@ -46,6 +52,25 @@ class Carry:
     mode: str = "last"
 
 
+def _is_last(mode: str) -> bool:
+    return mode in ("last", "last_before")
+
+
+def auto_levels(df: DataFrame, block_size: int) -> int:
+    """Levels needed so that no window holds more than ``block_size`` rows per sequence.
+
+    Uses Catalyst's size estimate of ``df`` (file sizes for a scan, no job
+    is run) and assumes at least one byte per row: with ``n`` levels the top
+    window sees at most ``bytes / block_size ** n`` rows of one sequence.
+    """
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = int(estimate.toString()) if hasattr(estimate, "toString") else int(estimate)
+    levels, reach = 1, block_size * block_size
+    while size > reach and levels < MAX_LEVELS:
+        levels, reach = levels + 1, reach * block_size
+    return levels
+
+
 def carry_forward(
     df: DataFrame,
     sequence_cols: list[str],
@@ -53,6 +78,8 @@ def carry_forward(
     carries: list[Carry],
     block_size: int = DEFAULT_BLOCK,
     block_col: str | None = None,
+    levels: int | None = None,
+    _depth: int = 0,
 ) -> DataFrame:
     """Add one column per :class:`Carry`, computed in ``order_col`` order within each sequence.
 
@@ -60,14 +87,22 @@ def carry_forward(
     sequence (a line number, a position).  Blocks are ``order_col`` divided
     by ``block_size``, or the values of ``block_col`` when given (for example
     the input split a row was read from); rows are then ordered by block
-    first and ``order_col`` second.
+    first and ``order_col`` second.  Rows with a NULL sequence key belong to
+    no sequence and are dropped.  ``levels`` (default: from the input's size
+    estimate, see :func:`auto_levels`) sets how many times block summaries
+    are themselves carried blockwise before one window spans a sequence.
     """
-    blk = "_blk"
+    if levels is None:
+        levels = auto_levels(df, block_size)
+    for c in carries:
+        if c.mode not in _MODES:
+            raise ValueError(f"unknown carry mode {c.mode!r}")
+    blk = f"_blk{_depth}"
     keys = [*sequence_cols, blk]
-    src = {c.name: f"_src_{c.name}" for c in carries}
-    # Rows without a sequence key belong to no sequence; dropping them up
-    # front also keeps both uses of the windowed rows identical, so Spark
-    # scans and shuffles the input once.
+    tag = f"{_depth}_"
+    src = {c.name: f"_src{tag}{c.name}" for c in carries}
+    # Dropping NULL keys up front also keeps both uses of the windowed rows
+    # identical, so Spark scans and shuffles the input once.
     staged = df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in sequence_cols]))
     block = F.col(block_col) if block_col else F.floor(F.col(order_col) / F.lit(block_size))
     staged = staged.withColumn(blk, block)
@@ -80,44 +115,52 @@ def carry_forward(
     inner, running = {}, {}
     for c in carries:
         s = F.col(src[c.name])
-        if c.mode in ("last", "last_before"):
+        if _is_last(c.mode):
             running[c.name] = F.last(s, ignorenulls=True).over(upto)
             inner[c.name] = running[c.name] if c.mode == "last" else F.last(s, ignorenulls=True).over(before)
         elif c.mode == "count":
             running[c.name] = F.count(s).over(upto)
             inner[c.name] = running[c.name]
         else:
-            raise ValueError(f"unknown carry mode {c.mode!r}")
+            running[c.name] = F.coalesce(F.sum(s).over(upto), F.lit(0))
+            inner[c.name] = F.coalesce(F.sum(s).over(before), F.lit(0))
     windowed = staged.select(
         *df.columns,
         blk,
-        *[v.alias(f"_in_{k}") for k, v in inner.items()],
-        *[v.alias(f"_run_{k}") for k, v in running.items()],
+        *[v.alias(f"_in{tag}{k}") for k, v in inner.items()],
+        *[v.alias(f"_run{tag}{k}") for k, v in running.items()],
     )
 
-    # The block's outgoing value is the running value at its last row; taking
-    # it from the window output (not from the raw rows) lets the aggregate
-    # reuse the window's partitioning instead of re-reading the input.
+    # A block's outgoing value is the running value at its last row.
     summary = windowed.groupBy(*keys).agg(
-        *[F.max_by(F.col(f"_run_{c.name}"), F.col(order_col)).alias(f"_blk_{c.name}") for c in carries]
+        *[F.max_by(F.col(f"_run{tag}{c.name}"), F.col(order_col)).alias(f"_out{tag}{c.name}") for c in carries]
     )
-
-    earlier = Window.partitionBy(*sequence_cols).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    incoming = []
-    for c in carries:
-        b = F.col(f"_blk_{c.name}")
-        if c.mode == "count":
-            incoming.append(F.coalesce(F.sum(b).over(earlier), F.lit(0)).alias(f"_cin_{c.name}"))
-        else:
-            incoming.append(F.last(b, ignorenulls=True).over(earlier).alias(f"_cin_{c.name}"))
-    carried = summary.select(*keys, *incoming)
+    # Incoming value of a block: last non-NULL outgoing value of the earlier
+    # blocks, or the sum of their counts.
+    lifted = [
+        Carry(f"_cin{tag}{c.name}", F.col(f"_out{tag}{c.name}"), "last_before" if _is_last(c.mode) else "sum_before")
+        for c in carries
+    ]
+    if levels > 1:
+        carried = carry_forward(summary, sequence_cols, blk, lifted, block_size, None, levels - 1, _depth + 1)
+    else:
+        earlier = Window.partitionBy(*sequence_cols).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+        carried = summary.select(
+            *keys,
+            *[
+                (F.last(F.col(f"_out{tag}{c.name}"), ignorenulls=True).over(earlier) if _is_last(c.mode)
+                 else F.coalesce(F.sum(F.col(f"_out{tag}{c.name}")).over(earlier), F.lit(0))).alias(f"_cin{tag}{c.name}")
+                for c in carries
+            ],
+        )
+    carried = carried.select(*keys, *[f"_cin{tag}{c.name}" for c in carries])
 
     joined = windowed.join(carried, keys, "left")
     outputs = []
     for c in carries:
-        i, o = F.col(f"_in_{c.name}"), F.col(f"_cin_{c.name}")
-        outputs.append((i + o if c.mode == "count" else F.coalesce(i, o)).alias(c.name))
-    drop = [blk, *[f"_{p}_{c.name}" for p in ("in", "run", "cin") for c in carries]]
+        i, o = F.col(f"_in{tag}{c.name}"), F.col(f"_cin{tag}{c.name}")
+        outputs.append((F.coalesce(i, o) if _is_last(c.mode) else i + F.coalesce(o, F.lit(0))).alias(c.name))
+    drop = [blk, *[f"_{p}{tag}{c.name}" for p in ("in", "run", "cin") for c in carries]]
     return joined.select("*", *outputs).drop(*drop)
 
 
