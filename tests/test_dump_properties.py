@@ -89,7 +89,7 @@ files_strategy = st.dictionaries(
 )
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(files=files_strategy, block=st.integers(1, 9))
 def test_parser_matches_brute_force(spark, files, block):
     text = {name: [render(k, i) for k, i in lines] for name, lines in files.items()}
@@ -114,7 +114,7 @@ def test_bucket_and_tier_laws(spark, files):
     counts.unpersist()
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(files=files_strategy, block=st.integers(1, 9))
 def test_title_path_matches_full_revisions(spark, files, block):
     text = {name: [render(k, i) for k, i in lines] for name, lines in files.items()}

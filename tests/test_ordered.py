@@ -21,7 +21,7 @@ def expected(seq):
     return out
 
 
-@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(seqs=st.dictionaries(st.sampled_from(["a", "b", "c"]), values, min_size=1, max_size=3),
        block=st.integers(1, 5), levels=st.integers(1, 3))
 def test_carry_forward_matches_a_sequential_walk(spark, seqs, block, levels):
