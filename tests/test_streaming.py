@@ -136,3 +136,19 @@ def test_storm_table_over_landed_revisions(spark, tmp_path):
     table.start_counts(feed_streams.revision_title_counts(
         parquet_stream(spark, ingest.table, max_files_per_trigger=1))).awaitTermination()
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [("R&amp;D", 3), ("Talk:Tea", 5)]
+
+
+def test_hourly_windows_are_utc_hours_in_any_session_zone(spark, tmp_path):
+    rows = [(1, datetime(2025, 1, 10, 12, 40), datetime(2025, 1, 10, 12, 41), 1, 1, "A", "u", 1, None, None, False)]
+    land = str(tmp_path / "land")
+    _land(spark, rows, land, 1)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        log = UpdateLog(str(tmp_path / "log"), ["article_title", "window_start"], feed_streams.HOURLY_COUNTS)
+        feed_streams.start_update_stream(feed_streams.hourly_counts(parquet_stream(spark, land)), log,
+                                         str(tmp_path / "ckpt")).awaitTermination()
+        got = log.current(spark).select(F.unix_seconds("window_start").alias("s")).first().s
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got % 3600 == 0 and got <= int(datetime(2025, 1, 10, 12, 40).timestamp()) < got + 3600
