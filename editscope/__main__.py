@@ -40,10 +40,10 @@ def main(argv: list[str] | None = None) -> None:
         for name, fn in sorted(available.items()):
             print(f"{name:36s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return
-    builder = SparkSession.builder.appName(f"editscope-{args.job}")
+    spark = SparkSession.builder.appName(f"editscope-{args.job}").getOrCreate()
     for key, value in RECOMMENDED_CONF.items():
-        builder = builder.config(key, value)
-    spark = builder.getOrCreate()
+        if spark.conf.get(key, None) is None:  # settings given by the user win
+            spark.conf.set(key, value)
     result = available[args.job](spark, args.source_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
