@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = SparkSession.builder.appName(f"editscope-{args.job}").getOrCreate()
     for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) is None:  # settings given by the user win
+        if spark.conf.get(key, None) is None:  # keep any value already in effect
             spark.conf.set(key, value)
     result = available[args.job](spark, args.source_dir)
     if args.out:
