@@ -12,7 +12,7 @@ from editscope.plans.incremental import RevisionIngest
 from editscope.streaming import feed_streams
 from editscope.streaming.feed_streams import StormTable, parquet_stream, stop_after
 from editscope.streaming.serving_stream import ServingStream
-from editscope.streaming.sinks import UpdateLog
+from editscope.streaming.sinks import UpdateLog, committed_versions
 from test_dump import CUT_DUMP, SMALL_DUMP
 
 SCHEMA = (
@@ -152,3 +152,16 @@ def test_hourly_windows_are_utc_hours_in_any_session_zone(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got % 3600 == 0 and got <= int(datetime(2025, 1, 10, 12, 40).timestamp()) < got + 3600
+
+
+def test_update_log_snapshots_give_the_same_state(spark, tmp_path):
+    rows = _feed_rows()
+    land = str(tmp_path / "land")
+    _land(spark, rows, land, 7)
+    log = UpdateLog(str(tmp_path / "log"), ["article_title"], feed_streams.TITLE_COUNTS, snapshot_every=2)
+    feed_streams.start_update_stream(feed_streams.title_counts(parquet_stream(spark, land, max_files_per_trigger=1)),
+                                     log, str(tmp_path / "ckpt")).awaitTermination()
+    assert committed_versions(spark, log.snapshots, "upto")  # snapshots were taken
+    got = sorted(tuple(r) for r in log.current(spark).collect())
+    want = sorted(tuple(r) for r in feed.feed_article_counts(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == want
