@@ -58,7 +58,9 @@ def line_features(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def extract_revisions(lines: DataFrame, block_size: int = DEFAULT_BLOCK, block_col: str | None = None) -> DataFrame:
+def extract_revisions(
+    lines: DataFrame, block_size: int = DEFAULT_BLOCK, block_col: str | None = None, levels: int | None = None
+) -> DataFrame:
     """One row per revision: ``source_file, rev_seq, article_title, username, ip, comment``.
 
     ``rev_seq`` is the 1-based position of the revision among its file's
@@ -81,6 +83,7 @@ def extract_revisions(lines: DataFrame, block_size: int = DEFAULT_BLOCK, block_c
         ],
         block_size,
         block_col,
+        levels,
     )
     if block_col:
         # Positions restart in every block: compare (block, position) pairs.

@@ -70,3 +70,20 @@ def test_batch_layer_writes_every_output(spark, folder):
     counts = dump_jobs.dump_article_edits(spark, folder)
     assert rows["edit_counts"] == counts.count()
     assert rows["serving_cells"] == counts.count() * 2 + counts.filter(F.col("edit_count") != 0).count()
+
+
+def test_no_window_spans_a_whole_file(spark, folder):
+    df = dump.extract_revisions(tables.dump_lines(spark, folder), block_size=64, levels=2)
+    specs = []
+    for line in _plan(df).splitlines():
+        if "Window [" in line:
+            partition, order = line.rsplit("], [", 2)[-2:]
+            specs.append((partition, order))
+    assert specs
+    for partition, order in specs:
+        if order.startswith("line_no"):
+            assert "_blk0" in partition  # line windows never span a whole file
+        elif order.startswith("_blk0"):
+            assert "_blk1" in partition  # block summaries are blocked too
+        else:
+            assert order.startswith("_blk1")  # only the top level spans a file, on blocks of blocks
