@@ -34,13 +34,16 @@ REVISIONS_SCHEMA = (
 )
 
 
-def line_features(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def line_features(lines: DataFrame, extra: tuple[str, ...] = (), file_marks: bool = False) -> DataFrame:
     """Per line: opening / closing flags and the element texts the rules read.
 
     Lines that carry none of them are dropped before any shuffle.  ``extra``
-    columns are passed through.
+    columns are passed through; ``file_marks`` also keeps ``<page>`` and
+    ``</mediawiki>`` lines (flags ``is_page``, ``is_end``) and each file's
+    first line, for file audits.
     """
     ln = F.col("line")
+    marks = [ln.contains("<page>").alias("is_page"), ln.contains("</mediawiki>").alias("is_end")] if file_marks else []
     feats = lines.select(
         "file_name",
         "line_no",
@@ -51,25 +54,27 @@ def line_features(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         first_tag_text(ln, "username").alias("username"),
         first_tag_text(ln, "ip").alias("ip"),
         first_tag_text(ln, "comment").alias("comment"),
+        *marks,
     )
-    return feats.filter(
+    keep = (
         F.col("is_open") | F.col("is_close") | F.col("title").isNotNull()
         | F.col("username").isNotNull() | F.col("ip").isNotNull() | F.col("comment").isNotNull()
     )
+    if file_marks:
+        # the first line keeps a file without any tag of interest in the audit
+        keep = keep | F.col("is_page") | F.col("is_end") | (F.col("line_no") == 1)
+    return feats.filter(keep)
 
 
-def extract_revisions(
-    lines: DataFrame, block_size: int = DEFAULT_BLOCK, block_col: str | None = None, levels: int | None = None
+def assign_lines(
+    feats: DataFrame, block_size: int = DEFAULT_BLOCK, block_col: str | None = None, levels: int | None = None
 ) -> DataFrame:
-    """One row per revision: ``source_file, rev_seq, article_title, username, ip, comment``.
+    """Line features with the revision each line belongs to.
 
-    ``rev_seq`` is the 1-based position of the revision among its file's
-    revisions in line order; ``article_title`` is NULL for revisions before
-    any title.  ``line_no`` only has to increase along a file; with
-    ``block_col`` (see :func:`editscope.sources.textfiles.read_text_splits`)
-    it only has to increase within each block.
+    Adds ``open_ln`` (position of the revision's opening line), ``open_seq``
+    (its 1-based number in the file), ``close_before`` (last closing line
+    above) and ``title_before`` (last title above).
     """
-    feats = line_features(lines, (block_col,) if block_col else ())
     here = F.struct(block_col, "line_no") if block_col else F.col("line_no")
     filled = carry_forward(
         feats,
@@ -88,7 +93,12 @@ def extract_revisions(
     if block_col:
         # Positions restart in every block: compare (block, position) pairs.
         filled = filled.withColumn("line_no", F.struct(block_col, "line_no"))
-    member = filled.filter(
+    return filled
+
+
+def revisions_from_lines(assigned: DataFrame) -> DataFrame:
+    """Aggregate assigned lines into one row per revision (see :func:`extract_revisions`)."""
+    member = assigned.filter(
         F.col("open_ln").isNotNull()
         & (F.col("close_before").isNull() | (F.col("close_before") < F.col("open_ln")))
     )
@@ -113,6 +123,21 @@ def extract_revisions(
     )
 
 
+def extract_revisions(
+    lines: DataFrame, block_size: int = DEFAULT_BLOCK, block_col: str | None = None, levels: int | None = None
+) -> DataFrame:
+    """One row per revision: ``source_file, rev_seq, article_title, username, ip, comment``.
+
+    ``rev_seq`` is the 1-based position of the revision among its file's
+    revisions in line order; ``article_title`` is NULL for revisions before
+    any title.  ``line_no`` only has to increase along a file; with
+    ``block_col`` (see :func:`editscope.sources.textfiles.read_text_splits`)
+    it only has to increase within each block.
+    """
+    feats = line_features(lines, (block_col,) if block_col else ())
+    return revisions_from_lines(assign_lines(feats, block_size, block_col, levels))
+
+
 def revision_titles(lines: DataFrame, block_size: int = DEFAULT_BLOCK, block_col: str | None = None) -> DataFrame:
     """The title of every revision, one row per opening line: ``file_name, article_title``.
 
@@ -208,25 +233,38 @@ def legacy_comment_flags(revisions: DataFrame, block_size: int = DEFAULT_BLOCK)
     )
 
 
-def dump_file_summary(lines: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Per dump file: pages, opened and closed revisions, unattributed revisions, completeness."""
-    ln = F.col("line")
-    per_file = lines.groupBy("file_name").agg(
-        F.count_if(ln.contains("<page>")).alias("pages"),
-        F.count_if(ln.contains("<revision>")).alias("revisions"),
-        F.count_if(ln.contains("</revision>")).alias("closed_revisions"),
-        F.bool_or(ln.contains("</mediawiki>")).alias("complete"),
+def dump_file_summary(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Per dump file: pages, opened and closed revisions, unattributed revisions, completeness.
+
+    Every kept line is grouped with the revision opened last above it (lines
+    before the first revision form their own group); one aggregation per
+    group gives both the revision's contributor and the line counts, and a
+    second sums the groups per file - one path through the plan, so the dump
+    is read once.
+    """
+    assigned = assign_lines(line_features(lines, file_marks=True), block_size)
+    member = F.col("open_ln").isNotNull() & (
+        F.col("close_before").isNull() | (F.col("close_before") < F.col("open_ln"))
     )
-    unattributed = revisions.groupBy(F.col("source_file").alias("file_name")).agg(
-        F.count_if(dump_contributor("username", "ip").isNull()).alias("unattributed")
+
+    def last_member(c: str):
+        return F.max_by(F.col(c), F.when(member & F.col(c).isNotNull(), F.col("line_no")))
+
+    groups = assigned.groupBy("file_name", "open_ln").agg(
+        F.count_if("is_page").alias("pages"),
+        F.count_if("is_open").alias("revisions"),
+        F.count_if("is_close").alias("closed_revisions"),
+        F.bool_or("is_end").alias("complete"),
+        last_member("username").alias("username"),
+        last_member("ip").alias("ip"),
     )
-    return per_file.join(unattributed, "file_name", "left").select(
-        "file_name",
-        "pages",
-        "revisions",
-        "closed_revisions",
-        F.coalesce("unattributed", F.lit(0)).cast("bigint").alias("unattributed"),
-        "complete",
+    unattributed = F.col("open_ln").isNotNull() & dump_contributor("username", "ip").isNull()
+    return groups.groupBy("file_name").agg(
+        F.sum("pages").cast("bigint").alias("pages"),
+        F.sum("revisions").cast("bigint").alias("revisions"),
+        F.sum("closed_revisions").cast("bigint").alias("closed_revisions"),
+        F.count_if(unattributed).cast("bigint").alias("unattributed"),
+        F.bool_or("complete").alias("complete"),
     )
 
 

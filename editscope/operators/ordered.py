@@ -9,8 +9,9 @@ blocks of the ordering key:
 
 1. one window per ``(sequence, block)`` computes the running value inside
    the block;
-2. a per-block summary (one row per block) is aggregated from the window's
-   own output, so the input is scanned and shuffled once;
+2. a per-block summary (one row per block) is aggregated from the same
+   partitions (the partitioned input is checkpointed first, so it is read
+   and shuffled once);
 3. each block's incoming value - from all earlier blocks - is carried over
    the summary table, which is the same problem one level up: it is solved
    by the same blocked algorithm (``levels`` deep, chosen from the input's
@@ -29,6 +30,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from editscope.config import checkpoint_root
+
 DEFAULT_BLOCK = 1 << 16
 MAX_LEVELS = 4
 
@@ -71,6 +74,25 @@ def auto_levels(df: DataFrame, block_size: int) -> int:
     return levels
 
 
+def _checkpoint_partitioned(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` and checkpoint it, keeping that partitioning.
+
+    A checkpoint records the partitioning of the plan that produced it, so
+    later operators clustered on ``keys`` need no shuffle.  An adaptive plan
+    reports no partitioning, so this one eager job is planned with adaptive
+    execution switched off (the session setting is restored right after).
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.repartition(parts, *keys).checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def carry_forward(
     df: DataFrame,
     sequence_cols: list[str],
@@ -79,6 +101,7 @@ def carry_forward(
     block_size: int = DEFAULT_BLOCK,
     block_col: str | None = None,
     levels: int | None = None,
+    materialize: bool = True,
     _depth: int = 0,
 ) -> DataFrame:
     """Add one column per :class:`Carry`, computed in ``order_col`` order within each sequence.
@@ -91,6 +114,13 @@ def carry_forward(
     no sequence and are dropped.  ``levels`` (default: from the input's size
     estimate, see :func:`auto_levels`) sets how many times block summaries
     are themselves carried blockwise before one window spans a sequence.
+
+    With ``materialize`` (the default) the input rows are hash-partitioned
+    by ``(sequence, block)`` and checkpointed to the session's checkpoint
+    folder before the windows run: the input is read and shuffled once, both
+    the window and the block summary read the checkpoint without a further
+    shuffle, and a lost executor is recovered from the checkpoint rather
+    than from the raw input.  This runs one Spark job when called.
     """
     if levels is None:
         levels = auto_levels(df, block_size)
@@ -108,6 +138,8 @@ def carry_forward(
     staged = staged.withColumn(blk, block)
     for c in carries:
         staged = staged.withColumn(src[c.name], c.expr)
+    if materialize and _depth == 0:
+        staged = _checkpoint_partitioned(staged, keys)
 
     w = Window.partitionBy(*keys).orderBy(order_col)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -142,7 +174,7 @@ def carry_forward(
         for c in carries
     ]
     if levels > 1:
-        carried = carry_forward(summary, sequence_cols, blk, lifted, block_size, None, levels - 1, _depth + 1)
+        carried = carry_forward(summary, sequence_cols, blk, lifted, block_size, None, levels - 1, False, _depth + 1)
     else:
         earlier = Window.partitionBy(*sequence_cols).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
         carried = summary.select(

@@ -3,7 +3,7 @@
 Each job takes ``(spark, source_dir)`` where ``source_dir`` holds the
 ``dump_lines`` table (see :mod:`editscope.sources.tables`); the same
 functions run on raw dump files through
-:func:`editscope.sources.textfiles.read_numbered_lines`.  Jobs whose output
+:func:`editscope.sources.textfiles.read_text_splits`.  Jobs whose output
 is a stored artefact write it below the session's checkpoint folder and
 return what was written, read back, so the result is exactly the file
 content and the lineage is cut.
@@ -101,8 +101,7 @@ def contributor_stats_legacy_comments(spark: SparkSession, source_dir: str) -> D
 
 def dump_file_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per dump file: pages, opened and closed revisions, unattributed revisions, completeness."""
-    lines = tables.dump_lines(spark, source_dir)
-    return dump.dump_file_summary(lines, dump.extract_revisions(lines))
+    return dump.dump_file_summary(tables.dump_lines(spark, source_dir))
 
 
 def dump_top_articles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -121,7 +121,7 @@ def test_legacy_comments_leak_to_the_next_attributed_revision(spark, small_lines
 
 
 def test_file_summary(spark, small_lines):
-    summary = dump.dump_file_summary(small_lines, dump.extract_revisions(small_lines))
+    summary = dump.dump_file_summary(small_lines, block_size=3)
     got = _counts(summary, "file_name", "pages", "revisions", "closed_revisions", "unattributed", "complete")
     assert got == {"a.xml": (3, 8, 8, 1, True), "b.xml": (1, 3, 2, 0, False)}
 
@@ -187,3 +187,9 @@ def test_batch_view_counts_titles_and_finds_the_latest_timestamp(spark):
     assert counts == {"A": 2, "B": 1}
     latest = view.agg(F.max("latest_ts")).first()[0]
     assert latest.strftime("%Y-%m-%d %H:%M:%S") == "2024-05-06 07:08:09"
+
+
+def test_file_summary_keeps_files_without_revisions(spark):
+    lines = lines_df(spark, "empty.xml", "<mediawiki>\n  <siteinfo>\n  </siteinfo>")
+    got = [tuple(r) for r in dump.dump_file_summary(lines).collect()]
+    assert got == [("empty.xml", 0, 0, 0, 0, False)]
