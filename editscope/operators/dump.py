@@ -67,7 +67,11 @@ def line_features(lines: DataFrame, extra: tuple[str, ...] = (), file_marks: boo
 
 
 def assign_lines(
-    feats: DataFrame, block_size: int = DEFAULT_BLOCK, block_col: str | None = None, levels: int | None = None
+    feats: DataFrame,
+    block_size: int = DEFAULT_BLOCK,
+    block_col: str | None = None,
+    levels: int | None = None,
+    materialize: bool | None = None,
 ) -> DataFrame:
     """Line features with the revision each line belongs to.
 
@@ -89,6 +93,7 @@ def assign_lines(
         block_size,
         block_col,
         levels,
+        materialize,
     )
     if block_col:
         # Positions restart in every block: compare (block, position) pairs.
@@ -124,7 +129,11 @@ def revisions_from_lines(assigned: DataFrame) -> DataFrame:
 
 
 def extract_revisions(
-    lines: DataFrame, block_size: int = DEFAULT_BLOCK, block_col: str | None = None, levels: int | None = None
+    lines: DataFrame,
+    block_size: int = DEFAULT_BLOCK,
+    block_col: str | None = None,
+    levels: int | None = None,
+    materialize: bool | None = None,
 ) -> DataFrame:
     """One row per revision: ``source_file, rev_seq, article_title, username, ip, comment``.
 
@@ -135,7 +144,7 @@ def extract_revisions(
     it only has to increase within each block.
     """
     feats = line_features(lines, (block_col,) if block_col else ())
-    return revisions_from_lines(assign_lines(feats, block_size, block_col, levels))
+    return revisions_from_lines(assign_lines(feats, block_size, block_col, levels, materialize))
 
 
 def revision_titles(lines: DataFrame, block_size: int = DEFAULT_BLOCK, block_col: str | None = None) -> DataFrame:

@@ -34,6 +34,9 @@ from editscope.config import checkpoint_root
 
 DEFAULT_BLOCK = 1 << 16
 MAX_LEVELS = 4
+# Inputs estimated above this size are checkpointed once instead of being
+# read twice (by the window and by the block summary).
+MATERIALIZE_ABOVE = 1 << 30
 
 _MODES = ("last", "last_before", "count", "sum_before")
 
@@ -59,15 +62,20 @@ def _is_last(mode: str) -> bool:
     return mode in ("last", "last_before")
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (file sizes for a scan; no job is run)."""
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate.toString()) if hasattr(estimate, "toString") else int(estimate)
+
+
 def auto_levels(df: DataFrame, block_size: int) -> int:
     """Levels needed so that no window holds more than ``block_size`` rows per sequence.
 
-    Uses Catalyst's size estimate of ``df`` (file sizes for a scan, no job
-    is run) and assumes at least one byte per row: with ``n`` levels the top
-    window sees at most ``bytes / block_size ** n`` rows of one sequence.
+    Assumes at least one byte per row of the size estimate: with ``n``
+    levels the top window sees at most ``bytes / block_size ** n`` rows of
+    one sequence.
     """
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    size = int(estimate.toString()) if hasattr(estimate, "toString") else int(estimate)
+    size = estimated_bytes(df)
     levels, reach = 1, block_size * block_size
     while size > reach and levels < MAX_LEVELS:
         levels, reach = levels + 1, reach * block_size
@@ -101,7 +109,7 @@ def carry_forward(
     block_size: int = DEFAULT_BLOCK,
     block_col: str | None = None,
     levels: int | None = None,
-    materialize: bool = True,
+    materialize: bool | None = None,
     _depth: int = 0,
 ) -> DataFrame:
     """Add one column per :class:`Carry`, computed in ``order_col`` order within each sequence.
@@ -115,15 +123,19 @@ def carry_forward(
     estimate, see :func:`auto_levels`) sets how many times block summaries
     are themselves carried blockwise before one window spans a sequence.
 
-    With ``materialize`` (the default) the input rows are hash-partitioned
-    by ``(sequence, block)`` and checkpointed to the session's checkpoint
-    folder before the windows run: the input is read and shuffled once, both
-    the window and the block summary read the checkpoint without a further
+    With ``materialize`` the input rows are hash-partitioned by
+    ``(sequence, block)`` and checkpointed to the session's checkpoint folder
+    before the windows run: the input is read and shuffled once, both the
+    window and the block summary read the checkpoint without a further
     shuffle, and a lost executor is recovered from the checkpoint rather
-    than from the raw input.  This runs one Spark job when called.
+    than from the raw input.  This runs one Spark job when called.  By
+    default it is done when the input is estimated above
+    :data:`MATERIALIZE_ABOVE`; smaller inputs are cheaper to read twice.
     """
     if levels is None:
         levels = auto_levels(df, block_size)
+    if materialize is None:
+        materialize = estimated_bytes(df) > MATERIALIZE_ABOVE
     for c in carries:
         if c.mode not in _MODES:
             raise ValueError(f"unknown carry mode {c.mode!r}")

@@ -193,3 +193,12 @@ def test_file_summary_keeps_files_without_revisions(spark):
     lines = lines_df(spark, "empty.xml", "<mediawiki>\n  <siteinfo>\n  </siteinfo>")
     got = [tuple(r) for r in dump.dump_file_summary(lines).collect()]
     assert got == [("empty.xml", 0, 0, 0, 0, False)]
+
+
+@pytest.mark.parametrize("materialize", [True, False])
+def test_checkpointed_and_direct_plans_agree(spark, data_root, materialize):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/dump_lines.parquet")
+    got = sorted(tuple(r) for r in dump.extract_revisions(lines, block_size=512, materialize=materialize).collect())
+    want = sorted(tuple(r) for r in dump.extract_revisions(lines, block_size=1 << 20, levels=1,
+                                                           materialize=False).collect())
+    assert got == want and len(got) > 0

@@ -44,7 +44,7 @@ def test_counts_aggregate_partially_before_the_shuffle(spark, folder):
 
 
 def test_dump_is_read_once_and_windows_need_no_shuffle(spark, folder):
-    df = articles.article_edit_counts(dump.extract_revisions(tables.dump_lines(spark, folder)))
+    df = articles.article_edit_counts(dump.extract_revisions(tables.dump_lines(spark, folder), materialize=True))
     df.collect()
     final = _plan(df).split("== Initial Plan ==")[0]
     # the raw dump was read by the checkpoint job; the plan reads the checkpoint
