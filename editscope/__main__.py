@@ -40,9 +40,14 @@ def main(argv: list[str] | None = None) -> None:
         for name, fn in sorted(available.items()):
             print(f"{name:36s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return
-    spark = SparkSession.builder.appName(f"editscope-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"editscope-{args.job}")
     for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) is None:  # keep any value already in effect
+        if not key.startswith("spark.sql."):
+            builder = builder.config(key, value)  # core settings apply when Spark starts here
+    spark = builder.getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_CONF.items():
+        if key.startswith("spark.sql.") and not given.contains(key) and spark.conf.isModifiable(key):
             spark.conf.set(key, value)
     result = available[args.job](spark, args.source_dir)
     if args.out:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from editscope import __main__ as cli
-from editscope.config import checkpoint_root, run_dir
+from editscope.config import RECOMMENDED_CONF, checkpoint_root, run_dir
 
 
 def test_run_dirs_are_fresh_and_below_the_checkpoint_root(spark):
@@ -21,6 +21,15 @@ def test_cli_lists_every_job(capsys):
 
 
 def test_cli_runs_a_job(spark, data_root, capsys):
-    cli.main(["top_articles", f"{data_root}/sf0.001", "--show", "3"])
+    keys = [k for k in RECOMMENDED_CONF if k.startswith("spark.sql.")]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        cli.main(["top_articles", f"{data_root}/sf0.001", "--show", "3"])
+    finally:
+        for k, v in before.items():  # leave the shared test session as it was
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     out = capsys.readouterr().out
     assert "article_title" in out and "edit_count" in out
