@@ -11,6 +11,7 @@ article or account never gathers its raw rows in one task.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,10 +78,16 @@ def validate_feed(feed: DataFrame) -> DataFrame:
     ``(rev_id, feed_offset)``; adaptive skew-join splitting handles an offset
     with very many copies.
     """
-    rows = feed.select(
-        *FEED_COLUMNS,
-        F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r")).alias("_pos"),
-    )
+    try:
+        rows = feed.select(
+            *FEED_COLUMNS,
+            F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r")).alias("_pos"),
+        )
+    except AnalysisException as exc:
+        raise ValueError(
+            "validate_feed needs the feed as read from Parquet files (it uses the scan's "
+            "_metadata.file_path and _metadata.row_index to tell identical copies apart)"
+        ) from exc
     per_offset = rows.groupBy("rev_id", "feed_offset").agg(F.min("_pos").alias("_first_pos"))
     per_rev = per_offset.groupBy("rev_id").agg(F.min("feed_offset").alias("_first_offset"))
     facts = per_offset.join(per_rev, "rev_id")

@@ -62,3 +62,8 @@ def test_approximations_on_small_input(spark, feed_df):
     counts = spark.createDataFrame([(f"t{i}", i) for i in range(1, 1001)], "article_title string, edit_count bigint")
     q = {r.quantile: r.edit_count for r in approx.approx_edit_count_quantiles(counts).collect()}
     assert abs(q[0.5] - 500) <= 10 and abs(q[0.9] - 900) <= 10 and abs(q[0.99] - 990) <= 10
+
+
+def test_validation_asks_for_a_file_scan(spark):
+    with pytest.raises(ValueError):
+        feed.validate_feed(spark.createDataFrame(FEED_ROWS, SCHEMA))
