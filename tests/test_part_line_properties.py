@@ -38,3 +38,35 @@ def test_strict_count_lines_match_python(spark, texts):
     for i, text in enumerate(texts):
         title, count, reason = read_count_line(text)
         assert got[i + 1] == (reason, count), repr(text)
+
+
+def read_contributor_line(line: str):
+    parts = line.strip(" \t\r\n").split("\t")
+    if len(parts) != 3:
+        return "fields", None
+    name, edits, reverts = parts
+
+    def as_int(text):
+        if re.fullmatch(r" *-?[0-9]+ *", text) and -(2 ** 63) <= int(text) < 2 ** 63:
+            return int(text)
+        return None
+
+    if name == "":
+        return "name", None
+    if as_int(edits) is None:
+        return "edits", None
+    if as_int(reverts) is None:
+        return "reverts", None
+    return None, (name, as_int(edits), as_int(reverts))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=lines)
+def test_strict_contributor_lines_match_python(spark, texts):
+    rows = [("p", i + 1, t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "part_file string, line_no bigint, line string")
+    got = {}
+    for r in part_lines.checked_contributor_lines(df).collect():
+        got[r.line_no] = (r.reason, None if r.reason else (r.contributor, r.edits, r.reverts))
+    for i, text in enumerate(texts):
+        assert got[i + 1] == read_contributor_line(text), repr(text)
