@@ -69,4 +69,4 @@ def exact_duplicates(
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, with all their columns."""
     dropped = exact_duplicates(docs, id_col, text_col).where("not kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti")
+    return docs.join(dropped, id_col, "left_anti").select(docs.columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +12,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from editscope.llm.common import id_and_text
 
@@ -212,22 +213,25 @@ def train_from_table(
 
 
 def identify_documents(
-    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()
 ) -> DataFrame:
-    """``doc_id, lang_pred, score`` of every whole text.
+    """``lang_pred`` and ``score`` of every whole text, after its id or the columns named in ``keep``.
 
     A null text and one without a letter are ``und`` with score 0.  Repeated
     rows and null ids are kept; an empty table gives an empty result.
     """
+    kept = docs.select(*(keep or [id_col])).schema
+    schema = StructType([*kept, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identifier = model.identifier()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                names, scores = identifier.identify(part["text"].to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"]
+                names, scores = identifier.identify([text or "" for text in part[text_col].to_pylist()])
+                columns = {name: part[name] for name in kept.names}
+                yield pa.RecordBatch.from_pydict(
+                    columns | {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores, pa.float64())}
                 )
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(run, "doc_id bigint, lang_pred string, score double")
+    return docs.select(*dict.fromkeys([*kept.names, text_col])).mapInArrow(run, schema)

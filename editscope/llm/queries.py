@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editscope.llm import byte_bpe, exact_dedup, jaccard_join, language_id, packing, substring_dedup, toxicity
+from editscope.llm import (
+    byte_bpe,
+    embedding_dedup,
+    exact_dedup,
+    html_text,
+    jaccard_join,
+    language_id,
+    packing,
+    secret_scan,
+    substring_dedup,
+    toxicity,
+)
 from editscope.llm.common import crc_bucket, read
 
 
@@ -57,3 +68,28 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the passages of 13 or more words that an earlier one holds."""
     kept = substring_dedup.remove_repeats(read(spark, source_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read(spark, source_dir, "pages")
+    texts = html_text.extract_text(pages, html_text.train_from_table(pages), keep="url")
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Everything in the documents that looks like a credential, and whether the trained filter takes it for one.
+
+    The credential itself is not repeated: its digest and length tell findings apart.
+    """
+    model = secret_scan.train_filter(secret_scan.template_findings(spark))
+    found = secret_scan.scan_secrets(read(spark, source_dir, "documents"), model, path_col="source")
+    return found.select(
+        "doc_id", F.sha2("candidate", 256).alias("candidate_sha256"), F.length("candidate").alias("length"),
+        "score", "is_secret",
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vectors linked by a cosine of at least 0.95."""
+    return embedding_dedup.near_vectors(spark, read(spark, source_dir, "embeddings"))
