@@ -31,11 +31,12 @@ REVERT_MARKERS = ("revert", "rv ")
 LINE_WHITESPACE = " \t\r\n"
 
 # An integer field: optional minus sign and digits, surrounding spaces allowed.
-INT64_PATTERN = r"^ *-?[0-9]+ *$"
+# \z is the very end; $ would also match before a final carriage return.
+INT64_PATTERN = r"^ *-?[0-9]+ *\z"
 
 # A decimal field: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent, surrounding spaces allowed.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def _col(c: ColumnOrName) -> Column:

@@ -50,6 +50,9 @@ def line_features(lines: DataFrame, extra: tuple[str, ...] = (), file_marks: boo
         *extra,
         ln.contains("<revision>").alias("is_open"),
         ln.contains("</revision>").alias("is_close"),
+        # A line that closes one revision and then opens the next leaves the new one open.
+        (ln.contains("</revision>") & ~(ln.contains("<revision>") & ln.rlike("(?s)<revision>(?!.*</revision>)")))
+        .alias("ends_last"),
         first_tag_text(ln, "title").alias("title"),
         first_tag_text(ln, "username").alias("username"),
         first_tag_text(ln, "ip").alias("ip"),
@@ -71,7 +74,6 @@ def assign_lines(
     block_size: int = DEFAULT_BLOCK,
     block_col: str | None = None,
     levels: int | None = None,
-    materialize: bool | None = None,
 ) -> DataFrame:
     """Line features with the revision each line belongs to.
 
@@ -87,13 +89,12 @@ def assign_lines(
         [
             Carry("open_ln", F.when(F.col("is_open"), here), "last"),
             Carry("open_seq", F.when(F.col("is_open"), F.lit(1)), "count"),
-            Carry("close_before", F.when(F.col("is_close"), here), "last_before"),
+            Carry("close_before", F.when(F.col("ends_last"), here), "last_before"),
             Carry("title_before", F.col("title"), "last_before"),
         ],
         block_size,
         block_col,
         levels,
-        materialize,
     )
     if block_col:
         # Positions restart in every block: compare (block, position) pairs.
@@ -133,7 +134,6 @@ def extract_revisions(
     block_size: int = DEFAULT_BLOCK,
     block_col: str | None = None,
     levels: int | None = None,
-    materialize: bool | None = None,
 ) -> DataFrame:
     """One row per revision: ``source_file, rev_seq, article_title, username, ip, comment``.
 
@@ -144,7 +144,7 @@ def extract_revisions(
     it only has to increase within each block.
     """
     feats = line_features(lines, (block_col,) if block_col else ())
-    return revisions_from_lines(assign_lines(feats, block_size, block_col, levels, materialize))
+    return revisions_from_lines(assign_lines(feats, block_size, block_col, levels))
 
 
 def revision_titles(lines: DataFrame, block_size: int = DEFAULT_BLOCK, block_col: str | None = None) -> DataFrame:
@@ -182,7 +182,7 @@ def batch_view(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     cut-off.
     """
     ln = F.col("line")
-    ts = F.to_timestamp(first_tag_text(ln, "timestamp"), "yyyy-MM-dd'T'HH:mm:ssX")
+    ts = F.try_to_timestamp(first_tag_text(ln, "timestamp"), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
     feats = lines.select(
         "file_name", "line_no",
         ln.contains("<revision>").alias("is_open"),
@@ -275,9 +275,3 @@ def dump_file_summary(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> Data
         F.count_if(unattributed).cast("bigint").alias("unattributed"),
         F.bool_or("complete").alias("complete"),
     )
-
-
-def latest_dump_timestamp(lines: DataFrame):
-    """Scalar column: the latest ``<timestamp>`` value in the dump, as a UTC timestamp."""
-    ts = F.to_timestamp(first_tag_text("line", "timestamp"), "yyyy-MM-dd'T'HH:mm:ssX")
-    return lines.filter(F.col("line").contains("<timestamp>")).select(F.max(ts)).scalar()

@@ -9,9 +9,8 @@ blocks of the ordering key:
 
 1. one window per ``(sequence, block)`` computes the running value inside
    the block;
-2. a per-block summary (one row per block) is aggregated from the same
-   partitions (the partitioned input is checkpointed first, so it is read
-   and shuffled once);
+2. a per-block summary (one row per block) is aggregated straight from the
+   input, so each task passes on about one row for each block it has read;
 3. each block's incoming value - from all earlier blocks - is carried over
    the summary table, which is the same problem one level up: it is solved
    by the same blocked algorithm (``levels`` deep, chosen from the input's
@@ -30,13 +29,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from editscope.config import checkpoint_root
-
 DEFAULT_BLOCK = 1 << 16
+# Enough for 2**80 bytes at the default block size; a small block size goes no deeper.
 MAX_LEVELS = 4
-# Inputs estimated above this size are checkpointed once instead of being
-# read twice (by the window and by the block summary).
-MATERIALIZE_ABOVE = 1 << 30
 
 _MODES = ("last", "last_before", "count", "sum_before")
 
@@ -82,25 +77,6 @@ def auto_levels(df: DataFrame, block_size: int) -> int:
     return levels
 
 
-def _checkpoint_partitioned(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` and checkpoint it, keeping that partitioning.
-
-    A checkpoint records the partitioning of the plan that produced it, so
-    later operators clustered on ``keys`` need no shuffle.  An adaptive plan
-    reports no partitioning, so this one eager job is planned with adaptive
-    execution switched off (the session setting is restored right after).
-    """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        return df.repartition(parts, *keys).checkpoint(eager=True)
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-
-
 def carry_forward(
     df: DataFrame,
     sequence_cols: list[str],
@@ -109,7 +85,6 @@ def carry_forward(
     block_size: int = DEFAULT_BLOCK,
     block_col: str | None = None,
     levels: int | None = None,
-    materialize: bool | None = None,
     _depth: int = 0,
 ) -> DataFrame:
     """Add one column per :class:`Carry`, computed in ``order_col`` order within each sequence.
@@ -122,20 +97,9 @@ def carry_forward(
     no sequence and are dropped.  ``levels`` (default: from the input's size
     estimate, see :func:`auto_levels`) sets how many times block summaries
     are themselves carried blockwise before one window spans a sequence.
-
-    With ``materialize`` the input rows are hash-partitioned by
-    ``(sequence, block)`` and checkpointed to the session's checkpoint folder
-    before the windows run: the input is read and shuffled once, both the
-    window and the block summary read the checkpoint without a further
-    shuffle, and a lost executor is recovered from the checkpoint rather
-    than from the raw input.  This runs one Spark job when called.  By
-    default it is done when the input is estimated above
-    :data:`MATERIALIZE_ABOVE`; smaller inputs are cheaper to read twice.
     """
     if levels is None:
         levels = auto_levels(df, block_size)
-    if materialize is None:
-        materialize = estimated_bytes(df) > MATERIALIZE_ABOVE
     for c in carries:
         if c.mode not in _MODES:
             raise ValueError(f"unknown carry mode {c.mode!r}")
@@ -143,42 +107,35 @@ def carry_forward(
     keys = [*sequence_cols, blk]
     tag = f"{_depth}_"
     src = {c.name: f"_src{tag}{c.name}" for c in carries}
-    # Dropping NULL keys up front also keeps both uses of the windowed rows
-    # identical, so Spark scans and shuffles the input once.
     staged = df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in sequence_cols]))
     block = F.col(block_col) if block_col else F.floor(F.col(order_col) / F.lit(block_size))
     staged = staged.withColumn(blk, block)
     for c in carries:
         staged = staged.withColumn(src[c.name], c.expr)
-    if materialize and _depth == 0:
-        staged = _checkpoint_partitioned(staged, keys)
 
     w = Window.partitionBy(*keys).orderBy(order_col)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    inner, running = {}, {}
+    inner, outgoing = {}, {}
     for c in carries:
         s = F.col(src[c.name])
         if _is_last(c.mode):
-            running[c.name] = F.last(s, ignorenulls=True).over(upto)
-            inner[c.name] = running[c.name] if c.mode == "last" else F.last(s, ignorenulls=True).over(before)
+            inner[c.name] = F.last(s, ignorenulls=True).over(upto if c.mode == "last" else before)
+            outgoing[c.name] = F.max_by(s, F.when(s.isNotNull(), F.col(order_col)))
         elif c.mode == "count":
-            running[c.name] = F.count(s).over(upto)
-            inner[c.name] = running[c.name]
+            inner[c.name] = F.count(s).over(upto)
+            outgoing[c.name] = F.count(s)
         else:
-            running[c.name] = F.coalesce(F.sum(s).over(upto), F.lit(0))
             inner[c.name] = F.coalesce(F.sum(s).over(before), F.lit(0))
+            outgoing[c.name] = F.coalesce(F.sum(s), F.lit(0))
     windowed = staged.select(
         *df.columns,
         blk,
         *[v.alias(f"_in{tag}{k}") for k, v in inner.items()],
-        *[v.alias(f"_run{tag}{k}") for k, v in running.items()],
     )
 
-    # A block's outgoing value is the running value at its last row.
-    summary = windowed.groupBy(*keys).agg(
-        *[F.max_by(F.col(f"_run{tag}{c.name}"), F.col(order_col)).alias(f"_out{tag}{c.name}") for c in carries]
-    )
+    # What a block hands on: its last non-NULL value, its count or its sum.
+    summary = staged.groupBy(*keys).agg(*[v.alias(f"_out{tag}{k}") for k, v in outgoing.items()])
     # Incoming value of a block: last non-NULL outgoing value of the earlier
     # blocks, or the sum of their counts.
     lifted = [
@@ -186,7 +143,7 @@ def carry_forward(
         for c in carries
     ]
     if levels > 1:
-        carried = carry_forward(summary, sequence_cols, blk, lifted, block_size, None, levels - 1, False, _depth + 1)
+        carried = carry_forward(summary, sequence_cols, blk, lifted, block_size, None, levels - 1, _depth + 1)
     else:
         earlier = Window.partitionBy(*sequence_cols).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
         carried = summary.select(
@@ -204,28 +161,15 @@ def carry_forward(
     for c in carries:
         i, o = F.col(f"_in{tag}{c.name}"), F.col(f"_cin{tag}{c.name}")
         outputs.append((F.coalesce(i, o) if _is_last(c.mode) else i + F.coalesce(o, F.lit(0))).alias(c.name))
-    drop = [blk, *[f"_{p}{tag}{c.name}" for p in ("in", "run", "cin") for c in carries]]
+    drop = [blk, *[f"_{p}{tag}{c.name}" for p in ("in", "cin") for c in carries]]
     return joined.select("*", *outputs).drop(*drop)
 
 
-def positions(df: DataFrame, order_cols: list[Column]) -> DataFrame:
-    """Add ``position`` (1-based, dense, in ``order_cols`` order) over the whole DataFrame.
+def ordered_ids(df: DataFrame, order_cols: list[Column], name: str = "position") -> DataFrame:
+    """Add a unique number that increases in ``order_cols`` order over the whole DataFrame.
 
-    A range-partitioned sort orders the rows across tasks; each task then
-    numbers its rows, and a per-partition count table (one row per
-    partition, so its size is bounded by the partition count) supplies each
-    partition's starting offset.  No step puts all rows in one task.
+    A range-partitioned sort orders the rows across tasks, and each task
+    numbers its own, so the input is evaluated once and no step puts all rows
+    in one task.  The numbers have gaps between tasks.
     """
-    ordered = df.orderBy(*order_cols).select(
-        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
-    )
-    per_part = ordered.groupBy("_pid").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        "_pid", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
-    )
-    return (
-        ordered.join(F.broadcast(offsets), "_pid")
-        .withColumn("position", F.col("_mid") - F.col("_first") + F.col("_before") + F.lit(1))
-        .drop("_pid", "_mid", "_first", "_before")
-    )
+    return df.orderBy(*order_cols).withColumn(name, F.monotonically_increasing_id())

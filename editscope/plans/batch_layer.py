@@ -14,24 +14,35 @@ from pyspark.sql import functions as F
 from editscope.config import run_dir
 from editscope.operators import articles, contributors, dump, serving
 from editscope.plans.dump_jobs import read_revisions, serving_cells_by_count, write_revisions
-from editscope.plans.exchange import write_tsv
+from editscope.plans.exchange import read_tsv, write_tsv
 from editscope.sources import tables
 
 
-def run_batch_layer(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write every batch-layer output for ``lines`` below ``out_dir``; returns output paths."""
+def run_batch_layer(
+    spark: SparkSession, lines: DataFrame, out_dir: str, block_col: str | None = None
+) -> dict[str, str]:
+    """Write every batch-layer output for ``lines`` below ``out_dir``; returns output paths.
+
+    Each count table is computed once and read back for all that follows from
+    it.  ``block_col`` is ``split_start`` for lines from
+    :func:`editscope.sources.textfiles.read_text_splits`.
+    """
     paths = {name: f"{out_dir}/{name}" for name in (
         "revisions", "edit_counts", "contributor_stats", "clean_contributors",
         "top_articles", "top_contributors", "suspicious_accounts", "edit_distribution",
         "storm_candidates", "tier_counts", "serving_cells",
     )}
-    write_revisions(dump.extract_revisions(lines), paths["revisions"])
+    write_revisions(dump.extract_revisions(lines, block_col=block_col), paths["revisions"])
     revisions = read_revisions(spark, paths["revisions"])
 
     counts = articles.article_edit_counts(revisions)
     write_tsv(counts, ["article_title", "edit_count"], paths["edit_counts"])
+    counts = read_tsv(spark, paths["edit_counts"], [("article_title", "string"), ("edit_count", "bigint")])
     stats = contributors.contributor_stats(dump.revision_flags(revisions))
     write_tsv(stats, ["contributor", "edits", "reverts"], paths["contributor_stats"])
+    stats = read_tsv(
+        spark, paths["contributor_stats"], [("contributor", "string"), ("edits", "bigint"), ("reverts", "bigint")]
+    )
     clean = contributors.clean_contributors(stats)
     write_tsv(clean.orderBy(F.desc("edits"), F.asc("contributor")),
               ["contributor", "edits", "reverts", "revert_ratio"], paths["clean_contributors"])
@@ -46,7 +57,7 @@ def run_batch_layer(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict
         "tier_counts": articles.tier_counts(counts),
     }
     for name, df in reports.items():
-        df.coalesce(1).write.mode("overwrite").parquet(paths[name])
+        df.write.mode("overwrite").parquet(paths[name])
     serving.write_cells(serving_cells_by_count(counts), paths["serving_cells"])
     return paths
 

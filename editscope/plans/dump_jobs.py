@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from editscope.config import run_dir
 from editscope.operators import articles, contributors, dump
-from editscope.operators.ordered import positions
+from editscope.operators.ordered import ordered_ids
 from editscope.operators.serving import contention_cells, write_cells
 from editscope.plans.exchange import read_tsv, write_tsv
 from editscope.sources import tables
@@ -76,7 +76,7 @@ def write_revisions(revisions: DataFrame, path: str, mode: str = "overwrite") ->
 
 
 def read_revisions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
+    return spark.read.schema(dump.REVISIONS_SCHEMA).parquet(path).select(
         "source_file", "rev_seq", "article_title", "username", "ip", "comment"
     )
 
@@ -136,7 +136,7 @@ def dump_suspicious_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def serving_cells_by_count(article_edits: DataFrame) -> DataFrame:
     """Serving cells for article counts, rows placed most edited first."""
-    placed = positions(article_edits, [F.desc("edit_count"), F.asc("article_title")])
+    placed = ordered_ids(article_edits, [F.desc("edit_count"), F.asc("article_title")])
     return contention_cells(placed, F.col("position"))
 
 

@@ -73,8 +73,8 @@ def approx_distinct_contributors(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def speed_article_counts(feed_rows: DataFrame, cutoff) -> DataFrame:
-    """Feed revisions saved after ``cutoff``, counted per title as the dump writes it."""
-    newer = feed_rows.filter(F.col("event_ts") > cutoff).withColumn("article_title", xml_escape("article_title"))
+    """Feed revisions saved after ``cutoff`` (all if it is null), counted per title as the dump writes it."""
+    newer = feed_rows.filter(cutoff.isNull() | (F.col("event_ts") > cutoff)).withColumn("article_title", xml_escape("article_title"))
     return feed.feed_article_counts(newer)
 
 

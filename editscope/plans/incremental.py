@@ -10,6 +10,7 @@ they may be brought to the driver to plan the next job.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -104,18 +105,23 @@ class RevisionIngest:
     with dynamic partition overwrite on ``source_file``: a file's partition
     appears at job commit and replaces any leftover of an interrupted
     attempt.  The ledger then records the files; readers see only ledgered
-    files, so a file's rows appear only once it has fully landed.
+    files, so a file's rows appear only once it has fully landed.  A file whose
+    partition was committed before a stop, but not recorded, is recorded by the
+    next run and not written again: a stream over the table sees each revision once.
     """
 
     def __init__(self, base: str):
         self.table = f"{base}/revisions"
         self.ledger = _Ledger(f"{base}/landed")
 
-    def run(self, spark: SparkSession, lines: DataFrame, files_per_job: int = 16, max_jobs: int | None = None) -> int:
-        """Ingest pending files; stops early after ``max_jobs`` jobs. Returns the jobs run."""
+    def run(self, spark: SparkSession, lines: DataFrame, files_per_job: int | None = None, max_jobs: int | None = None) -> int:
+        """Ingest pending files, all in one job unless ``files_per_job`` is given; stops early after ``max_jobs`` jobs. Returns the jobs run."""
         self.ledger.create(spark)
         pending = _pending_files(spark, lines, self.ledger)
-        jobs = 0
+        if stored := sorted(set(pending) & self._stored_files(spark)):
+            self.ledger.append(spark, stored, -1)
+            pending = [name for name in pending if name not in stored]
+        jobs, files_per_job = 0, files_per_job or max(1, len(pending))
         for start in range(0, len(pending), files_per_job):
             if max_jobs is not None and jobs >= max_jobs:
                 break
@@ -125,13 +131,23 @@ class RevisionIngest:
             jobs += 1
         return jobs
 
+    def _stored_files(self, spark: SparkSession) -> set[str]:
+        """Files with a committed partition in the table."""
+        try:
+            rows = read_revisions(spark, self.table).select("source_file").distinct().collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return set()
+        return {row.source_file for row in rows}
+
     def read(self, spark: SparkSession) -> DataFrame:
         landed = self.ledger.files(spark).withColumnRenamed("file_name", "source_file")
         return read_revisions(spark, self.table).join(F.broadcast(landed), "source_file", "left_semi")
 
 
 def revisions_ingest_resume(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ingest one file per job, stop after the first job, then resume to completion.
+    """Ingest one file, stop, then resume with all other files in one job.
 
     The resumed run skips the landed file; the final table holds every
     revision exactly once.
@@ -139,20 +155,20 @@ def revisions_ingest_resume(spark: SparkSession, source_dir: str) -> DataFrame:
     ingest = RevisionIngest(run_dir(spark, "revision_ingest"))
     lines = tables.dump_lines(spark, source_dir)
     ingest.run(spark, lines, files_per_job=1, max_jobs=1)
-    ingest.run(spark, lines, files_per_job=1)
+    ingest.run(spark, lines)
     return ingest.read(spark)
 
 
 def revisions_storm_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Storm table kept by a stream over the revisions table as the dump ingest lands files.
 
-    The ingest writes one dump file per job; the stream reads the revisions
+    The ingest writes a folder for each dump file; the stream reads the revisions
     folder one landed file at a time (no deduplication is needed: each
     revision is written once) and keeps lifetime counts per title.
     """
     base = run_dir(spark, "revisions_storm_stream")
     ingest = RevisionIngest(f"{base}/ingest")
-    ingest.run(spark, tables.dump_lines(spark, source_dir), files_per_job=1)
+    ingest.run(spark, tables.dump_lines(spark, source_dir))
     table = StormTable(f"{base}/storm")
     revisions = parquet_stream(spark, ingest.table, max_files_per_trigger=1)
     table.start_counts(revision_title_counts(revisions)).awaitTermination()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from editscope.config import run_dir
 from editscope.operators import serving
-from editscope.operators.ordered import positions
+from editscope.operators.ordered import ordered_ids
 from editscope.plans.dump_jobs import serving_cells_by_count
 from editscope.plans.table_jobs import stored_article_edits
 from editscope.sources import tables
@@ -68,7 +68,7 @@ def refresh_cells(cells: DataFrame, article_edits: DataFrame) -> DataFrame:
     scalar subquery), most edited rows first, so refreshed values win and
     new rows are placed after existing ones.
     """
-    placed = positions(article_edits, [F.desc("edit_count"), F.asc("article_title")])
+    placed = ordered_ids(article_edits, [F.desc("edit_count"), F.asc("article_title")])
     last_seq = cells.select(F.coalesce(F.max("seq"), F.lit(0))).scalar()
     fresh = serving.contention_cells(placed, F.col("position")).select(
         "row_key",

@@ -26,29 +26,31 @@ def read_numbered_lines(
     """Read text files as ``(file_col, line_no, line)`` with 1-based line numbers.
 
     Lines are split on ``\\n`` only, so a carriage return stays at the end of
-    its line.  ``file_col`` holds the file's base name unless ``full_path``.
+    its line.  ``file_col`` holds the file's base name unless ``full_path``;
+    ask for the full path where files in different folders share a name.
     """
     paths = [path] if isinstance(path, str) else list(path)
     raw = (
         spark.read.option("lineSep", "\n").text(paths)
         .select(
+            F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_path" if full_path else "_metadata.file_name").alias(file_col),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_mid"),
             F.col("value").alias("line"),
         )
     )
-    splits = raw.groupBy(file_col, "_block").agg(
+    splits = raw.groupBy("_path", "_block").agg(
         F.min("_mid").alias("_first_mid"), F.count(F.lit(1)).alias("_n")
     )
-    earlier = Window.partitionBy(file_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select(
-        file_col,
+        "_path",
         "_block",
         "_first_mid",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
     )
-    return raw.join(splits, [file_col, "_block"]).select(
+    return raw.join(splits, ["_path", "_block"]).select(
         file_col,
         (F.col("_mid") - F.col("_first_mid") + F.col("_before") + F.lit(1)).alias("line_no"),
         "line",
@@ -73,6 +75,9 @@ def read_part_files(spark: SparkSession, path: str) -> DataFrame:
 def read_text_splits(spark: SparkSession, path: str | list[str], file_col: str = "file_name") -> DataFrame:
     """Read text files as ``(file_col, split_start, line_no, line)`` without any join.
 
+    ``file_col`` is the full path, so that files of the same name in different
+    folders stay apart.
+
     ``split_start`` is the byte offset of the input split a line was read
     from and ``line_no`` increases along the lines of one split (it is not a
     line number).  Ordering by ``(split_start, line_no)`` gives file order,
@@ -82,7 +87,7 @@ def read_text_splits(spark: SparkSession, path: str | list[str], file_col: str =
     """
     paths = [path] if isinstance(path, str) else list(path)
     return spark.read.option("lineSep", "\n").text(paths).select(
-        F.col("_metadata.file_name").alias(file_col),
+        F.col("_metadata.file_path").alias(file_col),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),

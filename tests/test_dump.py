@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import lines_df
 from editscope.operators import articles, contributors, dump
+from editscope.plans import batch_layer
 from editscope.sources.textfiles import read_numbered_lines, read_text_splits
 
 SMALL_DUMP = """<mediawiki>
@@ -126,13 +127,6 @@ def test_file_summary(spark, small_lines):
     assert got == {"a.xml": (3, 8, 8, 1, True), "b.xml": (1, 3, 2, 0, False)}
 
 
-def test_latest_dump_timestamp(spark):
-    text = "<timestamp>2004-01-22T05:35:24Z</timestamp>\n<timestamp>2024-12-30T15:40:50Z</timestamp>"
-    lines = lines_df(spark, "t.xml", text)
-    got = spark.range(1).select(dump.latest_dump_timestamp(lines).alias("ts")).first().ts
-    assert got.strftime("%Y-%m-%d %H:%M:%S") == "2024-12-30 15:40:50"
-
-
 @pytest.mark.parametrize("codec", ["plain", "gzip", "bz2"])
 def test_raw_dump_files_round_trip(spark, small_lines, tmp_path, codec):
     folder = tmp_path / codec
@@ -172,7 +166,7 @@ def test_raw_splits_give_the_same_revisions(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     numbered = lines_df(spark, "a.xml", SMALL_DUMP + "\n").unionByName(lines_df(spark, "b.xml", CUT_DUMP + "\n"))
     want = sorted(tuple(r) for r in dump.extract_revisions(numbered).collect())
-    assert got == want
+    assert [(name.rsplit("/", 1)[-1], *rest) for name, *rest in got] == want
 
 
 def test_batch_view_counts_titles_and_finds_the_latest_timestamp(spark):
@@ -195,10 +189,45 @@ def test_file_summary_keeps_files_without_revisions(spark):
     assert got == [("empty.xml", 0, 0, 0, 0, False)]
 
 
-@pytest.mark.parametrize("materialize", [True, False])
-def test_checkpointed_and_direct_plans_agree(spark, data_root, materialize):
+def test_block_depth_does_not_change_the_revisions(spark, data_root):
     lines = spark.read.parquet(f"{data_root}/sf0.001/dump_lines.parquet")
-    got = sorted(tuple(r) for r in dump.extract_revisions(lines, block_size=512, materialize=materialize).collect())
-    want = sorted(tuple(r) for r in dump.extract_revisions(lines, block_size=1 << 20, levels=1,
-                                                           materialize=False).collect())
+    got = sorted(tuple(r) for r in dump.extract_revisions(lines, block_size=512).collect())
+    want = sorted(tuple(r) for r in dump.extract_revisions(lines, block_size=1 << 20, levels=1).collect())
     assert got == want and len(got) > 0
+
+
+def test_a_line_that_closes_one_revision_and_opens_the_next(spark):
+    text = "\n".join([
+        "<title>T</title>", "<revision>", "<username>Ada</username>", "</revision><revision>",
+        "<username>Bo</username>", "<comment>revert</comment>", "</revision>", "<username>Nobody</username>",
+    ])
+    for block_size in (2, 100):
+        got = dump.extract_revisions(lines_df(spark, "x.xml", text), block_size=block_size).orderBy("rev_seq").collect()
+        assert [(r.username, r.comment) for r in got] == [("Ada", None), ("Bo", "revert")]
+
+
+def test_a_malformed_timestamp_counts_as_none(spark):
+    text = "<title>A</title>\n<revision>\n<timestamp>yesterday</timestamp>\n</revision>"
+    view = dump.batch_view(lines_df(spark, "t.xml", text)).collect()
+    assert [(r.article_title, r.edit_count, r.latest_ts) for r in view] == [("A", 1, None)]
+
+
+def test_dumps_of_the_same_name_in_two_folders_stay_apart(spark, tmp_path):
+    for folder, title in (("one", "A"), ("two", "B")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "a.xml").write_text(f"<revision>\n</revision>\n<title>{title}</title>\n<revision>\n</revision>\n")
+    paths = [str(tmp_path / "one"), str(tmp_path / "two")]
+    split = dump.extract_revisions(read_text_splits(spark, paths), block_col="split_start")
+    numbered = dump.extract_revisions(read_numbered_lines(spark, paths, full_path=True))
+    for revisions in (split, numbered):
+        assert sorted((r.rev_seq, r.article_title or "") for r in revisions.collect()) == [
+            (1, ""), (1, ""), (2, "A"), (2, "B")]
+
+
+def test_the_batch_layer_runs_from_raw_dumps(spark, tmp_path):
+    (tmp_path / "dumps").mkdir()
+    (tmp_path / "dumps" / "007.xml.bz2").write_bytes(bz2.compress(SMALL_DUMP.encode() + b"\n"))
+    lines = read_text_splits(spark, str(tmp_path / "dumps"))
+    paths = batch_layer.run_batch_layer(spark, lines, str(tmp_path / "out"), block_col="split_start")
+    counts = {tuple(r.value.split("\t")) for r in spark.read.text(paths["edit_counts"]).collect()}
+    assert counts == {("R&amp;D", "3"), ("Talk:Tea", "5")}

@@ -43,19 +43,14 @@ def test_counts_aggregate_partially_before_the_shuffle(spark, folder):
     assert final.count("HashAggregate") >= 2
 
 
-def test_dump_is_read_once_and_windows_need_no_shuffle(spark, folder):
-    df = articles.article_edit_counts(dump.extract_revisions(tables.dump_lines(spark, folder), materialize=True))
-    df.collect()
-    final = _plan(df).split("== Initial Plan ==")[0]
-    # the raw dump was read by the checkpoint job; the plan reads the checkpoint
-    assert "FileScan parquet" not in final and "Scan ExistingRDD" in final
-    lines = final.splitlines()
-    for i, line in enumerate(lines):
-        if "Scan ExistingRDD" in line:
-            # walking up from the checkpoint scan, a Window comes before any Exchange
-            above = [x for x in reversed(lines[:i]) if "+-" in x]
-            first = next(x for x in above if "Window" in x or "Exchange" in x)
-            assert "Window" in first, first
+def test_carried_titles_take_one_line_window_and_narrow_summaries(spark, folder):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    df = articles.article_edit_counts(dump.revision_titles(tables.dump_lines(spark, folder)))
+    assert spark.conf.get("spark.sql.adaptive.enabled") == before
+    plan = _plan(df)
+    assert "Scan ExistingRDD" not in plan  # nothing ran while the query was built
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert len([w for w in windows if "line_no" in w]) == 1
 
 
 def test_key_lookup_reaches_the_scan(spark, folder):

@@ -103,3 +103,8 @@ def test_contributor_identity(spark):
 def test_xml_escape_matches_dump_text(spark):
     got = _eval(spark, R.xml_escape("t"), [('R&D <"x">',)], "t string")
     assert got == ["R&amp;D &lt;&quot;x&quot;&gt;"]
+
+
+def test_a_number_before_a_carriage_return_is_none(spark):
+    assert _eval(spark, R.parse_int64("t"), [("5\r",), ("5",)], "t string") == [None, 5]
+    assert _eval(spark, R.parse_float32("t"), [("0.5\r",), ("0.5",)], "t string") == [None, 0.5]

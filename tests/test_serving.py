@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from editscope.operators import serving
-from editscope.operators.ordered import positions
+from editscope.operators.ordered import ordered_ids
 
 PUTS = [
     (1, "Zinc", "stats", "tier", "high"),
@@ -77,11 +77,12 @@ def test_contention_cells(spark):
     assert ("Zero", "stats:tier") not in got and got[("Neg", "stats:tier")] == "low"
 
 
-def test_positions_are_dense_and_ordered(spark):
-    rows = [(f"t{i % 37}", (i * 7919) % 101) for i in range(500)]
-    df = spark.createDataFrame(rows, "article_title string, edit_count bigint").repartition(7)
-    placed = positions(df, [F.desc("edit_count"), F.asc("article_title")]).collect()
-    by_pos = sorted(placed, key=lambda r: r.position)
-    assert [r.position for r in by_pos] == list(range(1, 501))
-    keys = [(-r.edit_count, r.article_title) for r in by_pos]
-    assert keys == sorted(keys)
+def test_ordered_ids_keep_every_row_in_unique_order(spark):
+    df = spark.range(600_000).selectExpr(
+        "concat('t', id % 3700) AS article_title", "(id * 7919) % 1009 AS edit_count", "uuid() AS other"
+    ).repartition(7)
+    placed = ordered_ids(df, [F.desc("edit_count"), F.asc("article_title")]).drop("other").toPandas()
+    assert len(placed) == placed.position.nunique() == 600_000
+    ranked = placed.sort_values("position")
+    assert ranked.edit_count.is_monotonic_decreasing
+    assert ranked.groupby("edit_count").article_title.apply(lambda titles: titles.is_monotonic_increasing).all()

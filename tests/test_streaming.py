@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import lines_df
-from editscope.operators import articles, feed, serving
+from editscope.operators import articles, dump, feed, serving
+from editscope.plans import dump_jobs
 from editscope.plans.incremental import RevisionIngest
 from editscope.streaming import feed_streams
 from editscope.streaming.feed_streams import StormTable, parquet_stream, stop_after
@@ -165,3 +167,36 @@ def test_update_log_snapshots_give_the_same_state(spark, tmp_path):
     got = sorted(tuple(r) for r in log.current(spark).collect())
     want = sorted(tuple(r) for r in feed.feed_article_counts(spark.createDataFrame(rows, SCHEMA)).collect())
     assert got == want
+
+
+def test_an_unrecorded_landing_is_not_written_again(spark, tmp_path):
+    lines = lines_df(spark, "007", "<title>T</title>\n<revision>\n</revision>").unionByName(
+        lines_df(spark, "008", "<title>T</title>\n<revision>\n</revision>\n<revision>\n</revision>"))
+    ingest = RevisionIngest(str(tmp_path / "ingest"))
+    ingest.ledger.create(spark)
+    # A run that stops between committing a file's revisions and recording the file.
+    dump_jobs.write_revisions(dump.extract_revisions(lines.filter("file_name = '007'")), ingest.table)
+    landed = set((tmp_path / "ingest" / "revisions" / "source_file=007").iterdir())
+    assert ingest.run(spark, lines) == 1
+    assert set((tmp_path / "ingest" / "revisions" / "source_file=007").iterdir()) == landed
+    assert ingest.run(spark, lines) == 0
+    assert sorted((r.source_file, r.rev_seq) for r in ingest.read(spark).collect()) == [("007", 1), ("008", 1), ("008", 2)]
+
+
+def test_an_empty_dump_gives_an_empty_revisions_table(spark, tmp_path):
+    dump_jobs.write_revisions(dump.extract_revisions(lines_df(spark, "a", "<mediawiki>")), str(tmp_path / "r"))
+    assert dump_jobs.read_revisions(spark, str(tmp_path / "r")).count() == 0
+
+
+def test_files_read_out_of_arrival_order_fail_instead_of_losing_records(spark, tmp_path):
+    land = str(tmp_path / "land")
+    for day in (9, 0, 5):  # the latest day lands first
+        at = T0 + timedelta(days=day)
+        row = (day, at, at + timedelta(seconds=5), day, 1, "A", "u", 1, None, None, False)
+        spark.createDataFrame([row], SCHEMA).coalesce(1).write.mode("append").parquet(land)
+    log = UpdateLog(str(tmp_path / "log"), ["article_title", "window_start"], feed_streams.HOURLY_COUNTS)
+    query = feed_streams.start_update_stream(
+        feed_streams.hourly_counts(parquet_stream(spark, land, max_files_per_trigger=1)), log, str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    with pytest.raises(RuntimeError, match="arrival order"):
+        feed_streams.require_no_drops(query)
