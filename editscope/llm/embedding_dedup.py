@@ -28,8 +28,21 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64) if len(column) else np.zeros((0, 1))
 
 
-def _best(ids: np.ndarray, unit: np.ndarray, k: int) -> list[pd.DataFrame]:
-    """The ``k`` nearest of each vector among the given ones."""
+def _first_links(ids: np.ndarray, cosine: np.ndarray, threshold: float) -> pd.DataFrame:
+    """For each vector the link to the smallest other id among the given ones.
+
+    In a dense group a full list may hold only the nearest few of many links;
+    these links keep the group in one piece.
+    """
+    order = np.argsort(ids, kind="stable")
+    linked = (cosine >= threshold)[:, order] & (ids[:, None] != ids[order])
+    a = np.flatnonzero(linked.any(axis=1))
+    b = order[linked[a].argmax(axis=1)]
+    return pd.DataFrame({"a": ids[a], "b": ids[b], "cosine": cosine[a, b]})
+
+
+def _best(ids: np.ndarray, unit: np.ndarray, k: int, threshold: float) -> list[pd.DataFrame]:
+    """The ``k`` nearest of each vector among the given ones, and its first link."""
     if len(ids) < 2:
         return []
     cosine = unit @ unit.T
@@ -37,21 +50,22 @@ def _best(ids: np.ndarray, unit: np.ndarray, k: int) -> list[pd.DataFrame]:
     k = min(k, len(ids) - 1)
     near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
     rows = np.repeat(np.arange(len(ids)), k)
-    return [pd.DataFrame({"a": ids[rows], "b": ids[near.ravel()], "cosine": cosine[rows, near.ravel()]})]
+    nearest = pd.DataFrame({"a": ids[rows], "b": ids[near.ravel()], "cosine": cosine[rows, near.ravel()]})
+    return [nearest, _first_links(ids, cosine, threshold)]
 
 
 def _frame(parts: list[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(parts) if parts else pd.DataFrame({"a": [], "b": [], "cosine": []})
 
 
-def _start(frame: pd.DataFrame) -> pd.DataFrame:
+def _start(frame: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Split the vectors by random directions until the leaves are small, and compare inside the leaves."""
     ids, unit = frame["vec_id"].to_numpy(), _matrix(frame["unit"])
     rng, open_, out = np.random.default_rng(int(ids.min() & 0xFFFF)), [np.arange(len(ids))], []
     while open_:
         some = open_.pop()
         if len(some) <= LEAF:
-            out += _best(ids[some], unit[some], NEIGHBOURS)
+            out += _best(ids[some], unit[some], NEIGHBOURS, threshold)
             continue
         a, b = unit[rng.choice(some, 2, replace=False)]
         order = np.argsort(unit[some] @ (a - b), kind="stable")
@@ -59,7 +73,7 @@ def _start(frame: pd.DataFrame) -> pd.DataFrame:
     return _frame(out)
 
 
-def _meet(frame: pd.DataFrame) -> pd.DataFrame:
+def _meet(frame: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Compare all neighbours of each vector with each other; keep what improves a list."""
     frame = frame.sort_values("centre", kind="stable")
     ids, unit, worst = frame["vec_id"].to_numpy(), _matrix(frame["unit"]), frame["worst"].to_numpy()
@@ -70,13 +84,17 @@ def _meet(frame: pd.DataFrame) -> pd.DataFrame:
         differ = ids[at + a] != ids[at + b]
         a, b = a[differ], b[differ]
         out.append(pd.DataFrame({"a": ids[at + a], "b": ids[at + b], "cosine": cosine[a, b]}))
+        out.append(_first_links(ids[at:end], cosine, threshold))
     return _frame(out).drop_duplicates(["a", "b"])
 
 
-def _nearest(edges: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
+def _nearest(edges: DataFrame, threshold: float) -> DataFrame:
+    """The list of each vector: its nearest neighbours and its first link."""
+    own = Window.partitionBy("a")
     distinct = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    return distinct.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = distinct.withColumn("rank", F.row_number().over(own.orderBy(F.desc("cosine"), "b")))
+    first = F.min(F.when(F.col("cosine") >= threshold, F.col("b"))).over(own)
+    return ranked.withColumn("first", first).where((F.col("rank") <= NEIGHBOURS) | (F.col("b") == F.col("first")))
 
 
 def _audit(vectors: DataFrame, threshold: float) -> DataFrame:
@@ -146,7 +164,7 @@ def near_vectors(
     n = vectors.count()
     parts = max(1, math.ceil(n / PART))
 
-    graph = checkpointed(spark, _nearest(_first_lists(vectors, parts, size), NEIGHBOURS))
+    graph = checkpointed(spark, _nearest(_first_lists(vectors, parts, size, threshold), threshold))
     truth = checkpointed(spark, _audit(vectors, threshold))
     for _ in range(MAX_ROUNDS):
         links = graph.where(F.col("cosine") >= threshold)
@@ -156,7 +174,7 @@ def near_vectors(
             F.count(F.when(F.col("a_in") == F.col("b_in"), 1)), F.count("*")
         ).first()
         before = graph
-        graph = checkpointed(spark, _nearest(before.select("a", "b", "cosine").union(_refined(vectors, before, parts)), NEIGHBOURS))
+        graph = checkpointed(spark, _nearest(before.select("a", "b", "cosine").union(_refined(vectors, before, parts, threshold)), threshold))
         changed = graph.join(before, ["a", "b"], "left_anti").count()
         if changed <= FEW_CHANGES * n * NEIGHBOURS and found >= MIN_RECALL * total:
             break
@@ -181,7 +199,7 @@ def near_vectors(
     )
 
 
-def _first_lists(vectors: DataFrame, parts: int, size: int) -> DataFrame:
+def _first_lists(vectors: DataFrame, parts: int, size: int, threshold: float) -> DataFrame:
     """Neighbours from TREES coarse partitions by random directions, each part split further in its task."""
     bits = max(0, math.ceil(math.log2(parts)))
     planes = np.random.default_rng(11).standard_normal((size, TREES * bits)) if bits else np.zeros((size, 0))
@@ -198,22 +216,22 @@ def _first_lists(vectors: DataFrame, parts: int, size: int) -> DataFrame:
     often = cells.groupBy("cell").agg(F.ceil(F.count("*") / (2 * PART)).alias("cuts"))
     return (
         cells.join(often, "cell").withColumn("cut", F.pmod(F.xxhash64("vec_id", "cell"), "cuts"))
-        .groupBy("cell", "cut").applyInPandas(lambda frame: _start(frame), _EDGES)
+        .groupBy("cell", "cut").applyInPandas(lambda frame: _start(frame, threshold), _EDGES)
     )
 
 
-def _refined(vectors: DataFrame, graph: DataFrame, parts: int) -> DataFrame:
+def _refined(vectors: DataFrame, graph: DataFrame, parts: int, threshold: float) -> DataFrame:
     """Neighbours of neighbours that are nearer than the last of a list."""
     back = Window.partitionBy("centre").orderBy(F.desc("cosine"), "vec_id")
     forth = graph.select(F.col("a").alias("centre"), F.col("b").alias("vec_id"))
     reverse = graph.select(F.col("b").alias("centre"), F.col("a").alias("vec_id"), "cosine")
     reverse = reverse.withColumn("n", F.row_number().over(back)).where(F.col("n") <= NEIGHBOURS)
     near = forth.union(reverse.select("centre", "vec_id")).union(vectors.select("vec_id", "vec_id")).distinct()
-    worst = graph.groupBy("a").agg(F.min("cosine").alias("worst")).withColumnRenamed("a", "vec_id")
+    worst = graph.where(F.col("rank") <= NEIGHBOURS).groupBy("a").agg(F.min("cosine").alias("worst")).withColumnRenamed("a", "vec_id")
     known = vectors.select("vec_id", "unit").join(worst, "vec_id", "left").na.fill(-1.0, ["worst"])
     return (
         near.join(known, "vec_id").withColumn("part", F.pmod(F.xxhash64("centre"), F.lit(parts * 4)))
-        .groupBy("part").applyInPandas(lambda frame: _meet(frame), _EDGES)
+        .groupBy("part").applyInPandas(lambda frame: _meet(frame, threshold), _EDGES)
     )
 
 
