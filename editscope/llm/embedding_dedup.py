@@ -61,7 +61,7 @@ def _frame(parts: list[pd.DataFrame]) -> pd.DataFrame:
 def _start(frame: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Split the vectors by random directions until the leaves are small, and compare inside the leaves."""
     ids, unit = frame["vec_id"].to_numpy(), _matrix(frame["unit"])
-    rng, open_, out = np.random.default_rng(int(ids.min() & 0xFFFF)), [np.arange(len(ids))], []
+    rng, open_, out = np.random.default_rng(int(frame["cell"].iloc[0])), [np.arange(len(ids))], []
     while open_:
         some = open_.pop()
         if len(some) <= LEAF:
