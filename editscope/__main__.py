@@ -8,11 +8,11 @@ import inspect
 from pyspark.sql import SparkSession
 
 from editscope.config import RECOMMENDED_CONF
-from editscope.plans import batch_layer, dump_jobs, feed_jobs, incremental, serving_jobs, table_jobs
+from editscope.plans import batch_layer, dump_jobs, feed_jobs, history_jobs, incremental, serving_jobs, table_jobs
 from editscope.sources.textfiles import read_text_splits
 from editscope.streaming import feed_streams, serving_stream
 
-MODULES = [dump_jobs, table_jobs, feed_jobs, serving_jobs, incremental, batch_layer, feed_streams, serving_stream]
+MODULES = [dump_jobs, table_jobs, feed_jobs, serving_jobs, history_jobs, incremental, batch_layer, feed_streams, serving_stream]
 
 
 def jobs() -> dict:

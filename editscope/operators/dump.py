@@ -34,16 +34,28 @@ REVISIONS_SCHEMA = (
 )
 
 
-def line_features(lines: DataFrame, extra: tuple[str, ...] = (), file_marks: bool = False) -> DataFrame:
+def line_features(
+    lines: DataFrame, extra: tuple[str, ...] = (), file_marks: bool = False, identity: bool = False
+) -> DataFrame:
     """Per line: opening / closing flags and the element texts the rules read.
 
     Lines that carry none of them are dropped before any shuffle.  ``extra``
     columns are passed through; ``file_marks`` also keeps ``<page>`` and
     ``</mediawiki>`` lines (flags ``is_page``, ``is_end``) and each file's
-    first line, for file audits.
+    first line, for file audits.  ``identity`` also reads the revision's own
+    id, its parent's id and the hash of its text.
     """
     ln = F.col("line")
     marks = [ln.contains("<page>").alias("is_page"), ln.contains("</mediawiki>").alias("is_end")] if file_marks else []
+    if identity:
+        # On a line that holds a whole revision its id stands between the opening tag and the contributor.
+        head = F.substring_index(F.substring_index(ln, "<revision>", -1), "<contributor", 1)
+        marks += [
+            first_tag_text(head, "id").alias("own_id"),
+            ln.contains("<contributor").alias("at_contributor"),
+            first_tag_text(ln, "parentid").alias("parent_id"),
+            first_tag_text(ln, "sha1").alias("sha1"),
+        ]
     feats = lines.select(
         "file_name",
         "line_no",
@@ -66,6 +78,11 @@ def line_features(lines: DataFrame, extra: tuple[str, ...] = (), file_marks: boo
     if file_marks:
         # the first line keeps a file without any tag of interest in the audit
         keep = keep | F.col("is_page") | F.col("is_end") | (F.col("line_no") == 1)
+    if identity:
+        keep = (
+            keep | F.col("at_contributor") | F.col("own_id").isNotNull()
+            | F.col("parent_id").isNotNull() | F.col("sha1").isNotNull()
+        )
     return feats.filter(keep)
 
 
@@ -102,7 +119,7 @@ def assign_lines(
     return filled
 
 
-def revisions_from_lines(assigned: DataFrame) -> DataFrame:
+def revisions_from_lines(assigned: DataFrame, identity: bool = False) -> DataFrame:
     """Aggregate assigned lines into one row per revision (see :func:`extract_revisions`)."""
     member = assigned.filter(
         F.col("open_ln").isNotNull()
@@ -113,12 +130,30 @@ def revisions_from_lines(assigned: DataFrame) -> DataFrame:
     def last_of(c: str):
         return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("line_no")))
 
+    more, own = [], []
+    if identity:
+        id_line = F.when(F.col("own_id").isNotNull(), F.col("line_no"))
+        more = [
+            F.min_by("own_id", id_line).alias("own_id"),
+            F.min(id_line).alias("id_line"),
+            F.min(F.when(F.col("at_contributor"), F.col("line_no"))).alias("contributor_line"),
+            last_of("parent_id").alias("parent_id"),
+            last_of("sha1").alias("sha1"),
+        ]
+        # An id below the contributor's opening tag is the contributor's.
+        before = F.col("contributor_line").isNull() | (F.col("id_line") <= F.col("contributor_line"))
+        own = [
+            F.when(before, F.nullif("own_id", F.lit(""))).alias("revision_id"),
+            F.nullif("parent_id", F.lit("")).alias("parent_id"),
+            F.nullif("sha1", F.lit("")).alias("sha1"),
+        ]
     return member.groupBy("file_name", "open_ln").agg(
         F.max(F.when(at_open, F.col("open_seq"))).alias("rev_seq"),
         F.max(F.when(at_open, F.col("title_before"))).alias("article_title"),
         last_of("username").alias("username"),
         last_of("ip").alias("ip"),
         last_of("comment").alias("comment"),
+        *more,
     ).select(
         F.col("file_name").alias("source_file"),
         F.col("rev_seq").cast("bigint").alias("rev_seq"),
@@ -126,6 +161,7 @@ def revisions_from_lines(assigned: DataFrame) -> DataFrame:
         "username",
         "ip",
         "comment",
+        *own,
     )
 
 
@@ -134,17 +170,21 @@ def extract_revisions(
     block_size: int = DEFAULT_BLOCK,
     block_col: str | None = None,
     levels: int | None = None,
+    identity: bool = False,
 ) -> DataFrame:
     """One row per revision: ``source_file, rev_seq, article_title, username, ip, comment``.
 
+    With ``identity`` also ``revision_id, parent_id, sha1`` (null where the
+    dump has none or an empty one).
+
     ``rev_seq`` is the 1-based position of the revision among its file's
     revisions in line order; ``article_title`` is NULL for revisions before
     any title.  ``line_no`` only has to increase along a file; with
     ``block_col`` (see :func:`editscope.sources.textfiles.read_text_splits`)
     it only has to increase within each block.
     """
-    feats = line_features(lines, (block_col,) if block_col else ())
-    return revisions_from_lines(assign_lines(feats, block_size, block_col, levels))
+    feats = line_features(lines, (block_col,) if block_col else (), identity=identity)
+    return revisions_from_lines(assign_lines(feats, block_size, block_col, levels), identity)
 
 
 def revision_titles(lines: DataFrame, block_size: int = DEFAULT_BLOCK, block_col: str | None = None) -> DataFrame:

@@ -100,6 +100,27 @@ def scan_rows(cells: DataFrame, limit: int | None = None) -> DataFrame:
     return ordered.limit(limit) if limit else ordered
 
 
+def scan_whole_rows(cells: DataFrame) -> DataFrame:
+    """One row per key in first-insertion order, with all its cells: ``row_key, first_seq, cells``.
+
+    ``cells`` lists ``column_name, value`` by column name, null values included.
+    """
+    return cells.groupBy("row_key").agg(
+        F.min("first_seq").alias("first_seq"),
+        F.sort_array(F.collect_list(F.struct("column_name", "value"))).alias("cells"),
+    ).orderBy("first_seq", "row_key")
+
+
+def scan_range(cells: DataFrame, start: str, stop: str) -> DataFrame:
+    """Every cell of the rows from key ``start`` (included) to ``stop`` (excluded), in key order.
+
+    Keys compare by code point.  On a table stored by :func:`write_cells` the
+    scan skips the row groups outside the range.
+    """
+    hits = cells.filter((F.col("row_key") >= start) & (F.col("row_key") < stop))
+    return hits.orderBy("row_key", "column_name").select("row_key", "column_name", "value")
+
+
 def scan_by_tier(cells: DataFrame, tier: str = "extreme") -> DataFrame:
     """Rows whose stored tier equals ``tier`` exactly, with their stored count.
 

@@ -62,6 +62,21 @@ def run_batch_layer(
     return paths
 
 
+def stored_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The three count tables that :func:`run_batch_layer` wrote, in one.
+
+    Returns ``table_name, name, edits, reverts, revert_ratio``, null where a table lacks the column.
+    """
+    columns = [("name", "string"), ("edits", "bigint"), ("reverts", "bigint"), ("revert_ratio", "float")]
+    stored = [("edit_counts", 2), ("contributor_stats", 3), ("clean_contributors", 4)]
+    parts = [
+        read_tsv(spark, paths[table], columns[:n]).withColumn("table_name", F.lit(table)) for table, n in stored
+    ]
+    counts, stats, clean = parts
+    every = clean.unionByName(stats, allowMissingColumns=True).unionByName(counts, allowMissingColumns=True)
+    return every.select("table_name", *(name for name, _ in columns))
+
+
 def batch_layer_outputs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the batch layer over the stored dump; one row per output with its row count."""
     paths = run_batch_layer(spark, tables.dump_lines(spark, source_dir), run_dir(spark, "batch_layer"))

@@ -17,6 +17,10 @@ from editscope.sources import tables
 LOOKUP_KEYS = ("Project:Help desk/Open questions", "No such article")
 
 
+# Keys of the range scan: the project pages and all up to the user pages.
+RANGE_START, RANGE_STOP = "Project:", "User:"
+
+
 def upserted_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cells after applying the whole put log (not written)."""
     return serving.upsert_cells(None, serving.puts_as_cells(tables.cell_puts(spark, source_dir)))
@@ -44,6 +48,18 @@ def serving_scan_head(spark: SparkSession, source_dir: str) -> DataFrame:
     return serving.scan_rows(upserted_cells(spark, source_dir), limit=10)
 
 
+def serving_scan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full scan in first-insertion order: whole rows with every cell."""
+    return serving.scan_whole_rows(upserted_cells(spark, source_dir))
+
+
+def serving_scan_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the cell table by key, then scan the rows of one key range."""
+    out = run_dir(spark, "serving_range")
+    serving.write_cells(upserted_cells(spark, source_dir), out)
+    return serving.scan_range(spark.read.parquet(out), RANGE_START, RANGE_STOP)
+
+
 def serving_scan_tier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows whose stored tier is exactly ``extreme``, with their stored count."""
     return serving.scan_by_tier(upserted_cells(spark, source_dir), "extreme")

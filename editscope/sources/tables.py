@@ -5,6 +5,7 @@ A source folder holds one Parquet dataset per table, named
 
 * ``dump_lines`` - raw XML history dump, one row per text line
   (``file_name``, ``line_no``, ``line``).
+* ``reexport_lines`` - a later export of the history, in the same layout.
 * ``revision_feed`` - speed-layer change events, delivered at least once.
 * ``edit_count_lines``, ``contributor_stat_lines``,
   ``clean_contributor_lines`` - lines of tab-separated part files
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 DUMP_LINES = "dump_lines"
+REEXPORT_LINES = "reexport_lines"
 REVISION_FEED = "revision_feed"
 EDIT_COUNT_LINES = "edit_count_lines"
 CONTRIBUTOR_STAT_LINES = "contributor_stat_lines"
@@ -37,6 +39,10 @@ def dump_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, DUMP_LINES).select("file_name", "line_no", "line")
 
 
+def reexport_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, REEXPORT_LINES).select("file_name", "line_no", "line")
+
+
 def revision_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, REVISION_FEED)
 

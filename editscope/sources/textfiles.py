@@ -83,10 +83,10 @@ def read_text_splits(spark: SparkSession, path: str | list[str], file_col: str =
     line number).  Ordering by ``(split_start, line_no)`` gives file order,
     which is all the dump parser needs (pass ``block_col="split_start"`` to
     :func:`editscope.operators.dump.extract_revisions`).  The raw text is
-    never shuffled to number its lines.
+    never shuffled to number its lines.  Files in subfolders are read too.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.option("lineSep", "\n").text(paths).select(
+    return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths).select(
         F.col("_metadata.file_path").alias(file_col),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("line_no"),

@@ -86,3 +86,22 @@ def test_ordered_ids_keep_every_row_in_unique_order(spark):
     ranked = placed.sort_values("position")
     assert ranked.edit_count.is_monotonic_decreasing
     assert ranked.groupby("edit_count").article_title.apply(lambda titles: titles.is_monotonic_increasing).all()
+
+
+def test_whole_rows_hold_every_cell_in_insertion_order(spark):
+    puts = spark.createDataFrame(
+        [(1, "b", "meta", "ns", "0"), (2, "a", "stats", "tier", None), (3, "b", "meta", "title", "B"), (4, "b ", "x", "y", "z")],
+        "seq bigint, row_key string, family string, qualifier string, value string",
+    )
+    rows = serving.scan_whole_rows(serving.upsert_cells(None, serving.puts_as_cells(puts))).collect()
+    assert [(r.row_key, r.first_seq, [tuple(c) for c in r.cells]) for r in rows] == [
+        ("b", 1, [("meta:ns", "0"), ("meta:title", "B")]),
+        ("a", 2, [("stats:tier", None)]),
+        ("b ", 4, [("x:y", "z")]),
+    ]
+
+
+def test_adjoining_ranges_return_each_cell_once(spark):
+    cells = spark.createDataFrame([(k, "c", k) for k in ["", "a", "a ", "b", "é"]], "row_key string, column_name string, value string")
+    low, high = serving.scan_range(cells, "", "b").collect(), serving.scan_range(cells, "b", "\U0010ffff").collect()
+    assert [r.row_key for r in low + high] == ["", "a", "a ", "b", "é"]
