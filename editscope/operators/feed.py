@@ -11,8 +11,7 @@ article or account never gathers its raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editscope.functions import feed_contributor, revert_flag
@@ -23,6 +22,8 @@ FEED_COLUMNS = [
 ]
 
 LATE_AFTER = "INTERVAL 1 HOUR"
+#: Rows of repeated records that one array holds while they are written out.
+COPIES_AT_ONCE = 10_000
 
 
 def dedup_feed(feed: DataFrame) -> DataFrame:
@@ -71,32 +72,32 @@ def validate_feed(feed: DataFrame) -> DataFrame:
     under a smaller offset), ``no_title``, ``no_contributor`` and ``late``
     (received more than an hour after the edit).  Passing records give no row.
 
-    Copies of one offset are identical, so the copy judged on the other
-    checks is picked by physical position (file and row index of the scan),
-    which is stable if a task is re-run.  The per-offset and per-revision
-    facts come from small partially aggregated tables joined back on
-    ``(rev_id, feed_offset)``; adaptive skew-join splitting handles an offset
-    with very many copies.
+    The feed is read once.  Copies of one offset are identical, so each task
+    reduces them to one narrow row with their number before the shuffle.  The
+    rows for repeats are written out from that number, ``COPIES_AT_ONCE`` at a
+    time, so an offset with very many copies never makes a long array.
     """
-    try:
-        rows = feed.select(
-            *FEED_COLUMNS,
-            F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r")).alias("_pos"),
-        )
-    except AnalysisException as exc:
-        raise ValueError(
-            "validate_feed needs the feed as read from Parquet files (it uses the scan's "
-            "_metadata.file_path and _metadata.row_index to tell identical copies apart)"
-        ) from exc
-    per_offset = rows.groupBy("rev_id", "feed_offset").agg(F.min("_pos").alias("_first_pos"))
-    per_rev = per_offset.groupBy("rev_id").agg(F.min("feed_offset").alias("_first_offset"))
-    facts = per_offset.join(per_rev, "rev_id")
-    judged = rows.join(facts, ["rev_id", "feed_offset"])
-    reason = (
-        F.when(F.col("_pos") != F.col("_first_pos"), F.lit("repeat"))
-        .when(F.col("feed_offset") > F.col("_first_offset"), F.lit("retry"))
-        .when(F.col("article_title").isNull(), F.lit("no_title"))
-        .when(F.col("username").isNull() & F.col("ip").isNull(), F.lit("no_contributor"))
-        .when(F.col("received_ts") > F.col("event_ts") + F.expr(LATE_AFTER), F.lit("late"))
+    own_reason = (
+        F.when(F.col("article_title").isNull(), "no_title")
+        .when(F.col("username").isNull() & F.col("ip").isNull(), "no_contributor")
+        .when(F.col("received_ts") > F.col("event_ts") + F.expr(LATE_AFTER), "late")
+    )
+    offsets = (
+        feed.select("rev_id", "feed_offset", own_reason.alias("own_reason"))
+        .groupBy("rev_id", "feed_offset")
+        .agg(F.max("own_reason").alias("own_reason"), F.count("*").alias("copies"))
+    )
+    first_offset = F.min("feed_offset").over(Window.partitionBy("rev_id"))
+    reason = F.when(F.col("feed_offset") > first_offset, "retry").otherwise(F.col("own_reason"))
+    judged = F.array(
+        F.struct(F.col("reason"), F.lit(1).cast("bigint").alias("n")),
+        F.struct(F.lit("repeat").alias("reason"), (F.col("copies") - 1).alias("n")),
+    )
+    failing = offsets.withColumn("reason", reason).select(
+        "feed_offset", "rev_id", F.inline(F.filter(judged, lambda x: x["reason"].isNotNull() & (x["n"] > 0)))
+    )
+    starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1, F.lit(COPIES_AT_ONCE).cast("bigint")))
+    some = F.least(F.col("n") - F.col("start"), F.lit(COPIES_AT_ONCE)).cast("int")
+    return failing.withColumn("start", starts).withColumn("copy", F.explode(F.array_repeat(F.lit(0), some))).select(
+        "feed_offset", "rev_id", "reason"
     )
-    return judged.select("feed_offset", "rev_id", reason.alias("reason")).filter(F.col("reason").isNotNull())

@@ -64,6 +64,14 @@ def test_approximations_on_small_input(spark, feed_df):
     assert abs(q[0.5] - 500) <= 10 and abs(q[0.9] - 900) <= 10 and abs(q[0.99] - 990) <= 10
 
 
-def test_validation_asks_for_a_file_scan(spark):
-    with pytest.raises(ValueError):
-        feed.validate_feed(spark.createDataFrame(FEED_ROWS, SCHEMA))
+def test_validation_writes_out_copies_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(feed, "COPIES_AT_ONCE", 4)
+    copies = spark.createDataFrame([row(1, 10, None, "u1", None, None)] * 10 + FEED_ROWS[2:4], SCHEMA)
+    got = sorted(tuple(r) for r in feed.validate_feed(copies).collect())
+    assert got == [(1, 10, "no_title"), *[(1, 10, "repeat")] * 9, (2, 11, "no_title"), (3, 12, "no_contributor")]
+
+
+def test_validation_reads_the_feed_once(feed_df, capsys):
+    feed.validate_feed(feed_df).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan

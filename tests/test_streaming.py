@@ -101,17 +101,18 @@ def test_dedup_stream_writes_each_revision_once(spark, tmp_path):
     assert out.groupBy("rev_id").count().filter(F.col("count") > 1).count() == 0
 
 
-def test_serving_stream_restart_matches_batch(spark, tmp_path):
+@pytest.mark.parametrize("snapshot_every", [None, 2])
+def test_serving_stream_restart_matches_batch(spark, tmp_path, snapshot_every):
     puts = [(i, f"row{i % 7}", "stats", "tier" if i % 2 else "edit_count", f"v{i}") for i in range(1, 40)]
     df = spark.createDataFrame(puts, "seq bigint, row_key string, family string, qualifier string, value string")
     land = str(tmp_path / "puts")
     df.repartitionByRange(4, "seq").write.parquet(land)
     base = str(tmp_path / "serving")
-    first = ServingStream(base)
+    first = ServingStream(base, snapshot_every)
     stop_after(first.start(parquet_stream(spark, land, max_files_per_trigger=1)), 2)
-    second = ServingStream(base)
+    second = ServingStream(base, snapshot_every)
     second.start(parquet_stream(spark, land, max_files_per_trigger=1)).awaitTermination()
-    got = sorted(tuple(r) for r in ServingStream(base).read(spark).collect())
+    got = sorted(tuple(r) for r in second.read(spark).collect())
     want = sorted(tuple(r) for r in serving.upsert_cells(None, serving.puts_as_cells(df)).collect())
     assert got == want
 
