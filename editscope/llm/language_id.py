@@ -199,8 +199,12 @@ def train_from_table(
     known = docs.where(F.col(lang_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("doc_id"), F.col(lang_col).cast("string").alias("lang")
     )
+    # Only hashes low enough to be chosen are ranked: about four times the sample, however large a language is.
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    often = known.groupBy("lang").agg(F.count("*").alias("often"))
+    low = known.join(often, "lang").where(place * F.col("often") <= 4 * TRAIN_DOCS).drop("often")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= TRAIN_DOCS).drop("n")
+    chosen = low.withColumn("n", F.row_number().over(order)).where(F.col("n") <= TRAIN_DOCS).drop("n")
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
     rows = (
         id_and_text(docs, id_col, text_col).join(F.broadcast(chosen), "doc_id").select("lang", words.alias("word"))
