@@ -202,7 +202,8 @@ def train_from_table(
     # Only hashes low enough to be chosen are ranked: about four times the sample, however large a language is.
     place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
     often = known.groupBy("lang").agg(F.count("*").alias("often"))
-    low = known.join(often, "lang").where(place * F.col("often") <= 4 * TRAIN_DOCS).drop("often")
+    # One row for each language: no more than the model has columns, and every task holds the model.
+    low = known.join(F.broadcast(often), "lang").where(place * F.col("often") <= 4 * TRAIN_DOCS).drop("often")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = low.withColumn("n", F.row_number().over(order)).where(F.col("n") <= TRAIN_DOCS).drop("n")
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
