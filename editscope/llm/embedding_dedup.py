@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from editscope.llm.common import checkpointed, connected_components
 
-#: Neighbours kept for each vector while the graph is refined, and the random trees it starts from.
-NEIGHBOURS, TREES = 12, 6
+#: Neighbours kept for each vector: they steer the search, and every link found counts whether a list holds it or not.
+NEIGHBOURS = 12
+#: Random trees that the lists start from.
+TREES = 6
 #: Vectors that are compared with each other at the start; vectors that one task holds.
 LEAF, PART = 200, 4_000
 #: Refinement ends when fewer than this share of the lists change and the audit finds this share of all links.
@@ -21,28 +23,36 @@ FEW_CHANGES, MIN_RECALL, MAX_ROUNDS = 0.02, 0.95, 8
 #: Vectors compared with all others in the audit: those with the smallest hash of their id.
 AUDITED = 500
 
-_EDGES = "a bigint, b bigint, cosine double"
+_LINKS = "a bigint, b bigint"
+_EDGES = f"{_LINKS}, cosine double, joins boolean"
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64) if len(column) else np.zeros((0, 1))
 
 
-def _first_links(ids: np.ndarray, cosine: np.ndarray, threshold: float) -> pd.DataFrame:
-    """For each vector the link to the smallest other id among the given ones.
+def _edges(ids: np.ndarray, cosine: np.ndarray, a: np.ndarray, b: np.ndarray, joins: bool) -> pd.DataFrame:
+    return pd.DataFrame({"a": ids[a], "b": ids[b], "cosine": cosine[a, b], "joins": joins})
 
-    In a dense group a full list may hold only the nearest few of many links;
-    these links keep the group in one piece.
+
+def _joined(ids: np.ndarray, cosine: np.ndarray, threshold: float) -> pd.DataFrame:
+    """Each vector with the first one that links reach from it among the given ones.
+
+    These edges connect what all links found here connect, and there is at most one for a vector.
     """
-    order = np.argsort(ids, kind="stable")
-    linked = (cosine >= threshold)[:, order] & (ids[:, None] != ids[order])
-    a = np.flatnonzero(linked.any(axis=1))
-    b = order[linked[a].argmax(axis=1)]
-    return pd.DataFrame({"a": ids[a], "b": ids[b], "cosine": cosine[a, b]})
+    linked = cosine >= threshold
+    first = np.full(len(ids), -1)
+    for i in np.flatnonzero(linked.sum(axis=1) > linked.diagonal()):
+        reached = np.array([i]) if first[i] < 0 else np.zeros(0, np.int64)
+        while len(reached):
+            first[reached] = i
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (first < 0))
+    a = np.flatnonzero((first >= 0) & (ids != ids[first]))
+    return _edges(ids, cosine, a, first[a], True)
 
 
 def _best(ids: np.ndarray, unit: np.ndarray, k: int, threshold: float) -> list[pd.DataFrame]:
-    """The ``k`` nearest of each vector among the given ones, and its first link."""
+    """The ``k`` nearest of each vector among the given ones, and what their links connect."""
     if len(ids) < 2:
         return []
     cosine = unit @ unit.T
@@ -50,21 +60,20 @@ def _best(ids: np.ndarray, unit: np.ndarray, k: int, threshold: float) -> list[p
     k = min(k, len(ids) - 1)
     near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
     rows = np.repeat(np.arange(len(ids)), k)
-    nearest = pd.DataFrame({"a": ids[rows], "b": ids[near.ravel()], "cosine": cosine[rows, near.ravel()]})
-    return [nearest, _first_links(ids, cosine, threshold)]
+    return [_edges(ids, cosine, rows, near.ravel(), False), _joined(ids, cosine, threshold)]
 
 
 def _frame(parts: list[pd.DataFrame]) -> pd.DataFrame:
-    return pd.concat(parts) if parts else pd.DataFrame({"a": [], "b": [], "cosine": []})
+    return pd.concat(parts) if parts else pd.DataFrame({"a": [], "b": [], "cosine": [], "joins": []})
 
 
-def _start(frame: pd.DataFrame, threshold: float) -> pd.DataFrame:
+def _start(frame: pd.DataFrame, threshold: float, leaf: int, turn: int) -> pd.DataFrame:
     """Split the vectors by random directions until the leaves are small, and compare inside the leaves."""
     ids, unit = frame["vec_id"].to_numpy(), _matrix(frame["unit"])
-    rng, open_, out = np.random.default_rng(int(frame["cell"].iloc[0])), [np.arange(len(ids))], []
+    rng, open_, out = np.random.default_rng([turn, int(frame["cell"].iloc[0])]), [np.arange(len(ids))], []
     while open_:
         some = open_.pop()
-        if len(some) <= LEAF:
+        if len(some) <= leaf:
             out += _best(ids[some], unit[some], NEIGHBOURS, threshold)
             continue
         a, b = unit[rng.choice(some, 2, replace=False)]
@@ -83,18 +92,15 @@ def _meet(frame: pd.DataFrame, threshold: float) -> pd.DataFrame:
         a, b = np.nonzero(cosine > worst[at:end, None] + 1e-12)
         differ = ids[at + a] != ids[at + b]
         a, b = a[differ], b[differ]
-        out.append(pd.DataFrame({"a": ids[at + a], "b": ids[at + b], "cosine": cosine[a, b]}))
-        out.append(_first_links(ids[at:end], cosine, threshold))
-    return _frame(out).drop_duplicates(["a", "b"])
+        out += [_edges(ids[at:end], cosine, a, b, False), _joined(ids[at:end], cosine, threshold)]
+    return _frame(out).drop_duplicates(["a", "b", "joins"])
 
 
-def _nearest(edges: DataFrame, threshold: float) -> DataFrame:
-    """The list of each vector: its nearest neighbours and its first link."""
-    own = Window.partitionBy("a")
-    distinct = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    ranked = distinct.withColumn("rank", F.row_number().over(own.orderBy(F.desc("cosine"), "b")))
-    first = F.min(F.when(F.col("cosine") >= threshold, F.col("b"))).over(own)
-    return ranked.withColumn("first", first).where((F.col("rank") <= NEIGHBOURS) | (F.col("b") == F.col("first")))
+def _nearest(edges: DataFrame) -> DataFrame:
+    """The list of each vector (``rank`` up to NEIGHBOURS), and all edges that join components."""
+    own = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
+    distinct = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.max("joins").alias("joins"))
+    return distinct.withColumn("rank", F.row_number().over(own)).where((F.col("rank") <= NEIGHBOURS) | F.col("joins"))
 
 
 def _audit(vectors: DataFrame, threshold: float) -> DataFrame:
@@ -105,10 +111,11 @@ def _audit(vectors: DataFrame, threshold: float) -> DataFrame:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             own, cosine = frame["vec_id"].to_numpy(), _matrix(frame["unit"]) @ unit.T
-            i, j = np.nonzero(cosine >= threshold)
-            yield pd.DataFrame({"a": ids[j], "b": own[i], "cosine": cosine[i, j]})[ids[j] != own[i]]
+            # A cosine at the very threshold may be rounded to either side of it.
+            i, j = np.nonzero(cosine >= threshold + 1e-9)
+            yield pd.DataFrame({"a": ids[j], "b": own[i]})[ids[j] != own[i]]
 
-    return vectors.mapInPandas(run, _EDGES)
+    return vectors.mapInPandas(run, _LINKS)
 
 
 def _count_links(threshold: float):
@@ -140,10 +147,12 @@ def near_vectors(
     Returns ``vec_id, n_links, component_id, kept``.  Equal vectors are one
     from the start.  Random trees give every vector a first list of neighbours,
     and each round compares the neighbours of every vector with each other.
+    Every link found joins components, however full the lists of its ends are.
     The audit compares a bounded sample with all rows, and rounds go on until
-    it finds nearly all links.  A list that is full of links is too short to
-    count them, so lists are enlarged to the whole component: its vectors are
-    compared part by part, and only counts leave the tasks.
+    it finds nearly all links.  A list that is
+    full of links is too short to count them, so lists are enlarged to the
+    whole component: its vectors are compared part by part, and only counts
+    leave the tasks.
 
     Null and zero vectors, and those with a null or non-finite component, link
     with nothing; nor do rows with a null id.  A shorter vector counts as
@@ -164,22 +173,22 @@ def near_vectors(
     n = vectors.count()
     parts = max(1, math.ceil(n / PART))
 
-    graph = checkpointed(spark, _nearest(_first_lists(vectors, parts, size, threshold), threshold))
+    graph = checkpointed(spark, _nearest(_compared_in_trees(vectors, parts, size, TREES, threshold, 0)))
+    components = connected_components(spark, graph.where("joins").select("a", "b"))
     truth = checkpointed(spark, _audit(vectors, threshold))
     for _ in range(MAX_ROUNDS):
-        links = graph.where(F.col("cosine") >= threshold)
-        components = connected_components(spark, links)
+        before = graph.where(F.col("rank") <= NEIGHBOURS)
+        known = before.select("a", "b", "cosine", F.lit(False).alias("joins"))
+        graph = checkpointed(spark, _nearest(known.union(_refined(vectors, before, parts, threshold))))
+        components = connected_components(spark, graph.where("joins").select("a", "b").union(components))
         ends = [components.select(F.col("node").alias(x), F.col("component").alias(f"{x}_in")) for x in "ab"]
         found, total = truth.join(ends[0], "a", "left").join(ends[1], "b", "left").agg(
             F.count(F.when(F.col("a_in") == F.col("b_in"), 1)), F.count("*")
         ).first()
-        before = graph
-        graph = checkpointed(spark, _nearest(before.select("a", "b", "cosine").union(_refined(vectors, before, parts, threshold)), threshold))
-        changed = graph.join(before, ["a", "b"], "left_anti").count()
+        changed = graph.where(F.col("rank") <= NEIGHBOURS).join(before, ["a", "b"], "left_anti").count()
         if changed <= FEW_CHANGES * n * NEIGHBOURS and found >= MIN_RECALL * total:
             break
 
-    components = connected_components(spark, graph.where(F.col("cosine") >= threshold))
     members = components.withColumnRenamed("node", "vec_id").join(vectors, "vec_id")
     linked = _links_in_components(members, threshold, parts)
     own = usable.join(distinct.select("v", F.col("vec_id").alias("first_id"), "copies"), "v").select("vec_id", "first_id", "copies")
@@ -199,15 +208,18 @@ def near_vectors(
     )
 
 
-def _first_lists(vectors: DataFrame, parts: int, size: int, threshold: float) -> DataFrame:
-    """Neighbours from TREES coarse partitions by random directions, each part split further in its task."""
-    bits = max(0, math.ceil(math.log2(parts)))
-    planes = np.random.default_rng(11).standard_normal((size, TREES * bits)) if bits else np.zeros((size, 0))
+def _compared_in_trees(
+    vectors: DataFrame, parts: int, size: int, trees: int, threshold: float, turn: int
+) -> DataFrame:
+    """Edges from coarse partitions by random directions, each part split further in its task."""
+    bits, leaf = max(0, math.ceil(math.log2(parts))), LEAF
+    rng = np.random.default_rng([11, turn])
+    planes = rng.standard_normal((size, trees * bits)) if bits else np.zeros((size, 0))
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            side = (_matrix(frame["unit"]) @ planes > 0).reshape(len(frame), TREES, bits)
-            keys = (side << np.arange(bits)).sum(axis=2) * TREES + np.arange(TREES)
+            side = (_matrix(frame["unit"]) @ planes > 0).reshape(len(frame), trees, bits)
+            keys = (side << np.arange(bits)).sum(axis=2) * trees + np.arange(trees)
             yield frame[["vec_id", "unit"]].assign(cells=list(keys.astype(np.int64)))
 
     placed = vectors.mapInPandas(place, "vec_id bigint, unit array<double>, cells array<bigint>")
@@ -215,19 +227,19 @@ def _first_lists(vectors: DataFrame, parts: int, size: int, threshold: float) ->
     # A cell may hold a third of all vectors: it is cut into as many parts as it needs.
     often = cells.groupBy("cell").agg(F.ceil(F.count("*") / (2 * PART)).alias("cuts"))
     return (
-        cells.join(often, "cell").withColumn("cut", F.pmod(F.xxhash64("vec_id", "cell"), "cuts"))
-        .groupBy("cell", "cut").applyInPandas(lambda frame: _start(frame, threshold), _EDGES)
+        cells.join(often, "cell").withColumn("cut", F.pmod(F.xxhash64("vec_id", "cell", F.lit(turn)), "cuts"))
+        .groupBy("cell", "cut").applyInPandas(lambda frame: _start(frame, threshold, leaf, turn), _EDGES)
     )
 
 
-def _refined(vectors: DataFrame, graph: DataFrame, parts: int, threshold: float) -> DataFrame:
-    """Neighbours of neighbours that are nearer than the last of a list."""
+def _refined(vectors: DataFrame, lists: DataFrame, parts: int, threshold: float) -> DataFrame:
+    """Neighbours of neighbours that are nearer than the last of a list, and what their links connect."""
     back = Window.partitionBy("centre").orderBy(F.desc("cosine"), "vec_id")
-    forth = graph.select(F.col("a").alias("centre"), F.col("b").alias("vec_id"))
-    reverse = graph.select(F.col("b").alias("centre"), F.col("a").alias("vec_id"), "cosine")
+    forth = lists.select(F.col("a").alias("centre"), F.col("b").alias("vec_id"))
+    reverse = lists.select(F.col("b").alias("centre"), F.col("a").alias("vec_id"), "cosine")
     reverse = reverse.withColumn("n", F.row_number().over(back)).where(F.col("n") <= NEIGHBOURS)
     near = forth.union(reverse.select("centre", "vec_id")).union(vectors.select("vec_id", "vec_id")).distinct()
-    worst = graph.where(F.col("rank") <= NEIGHBOURS).groupBy("a").agg(F.min("cosine").alias("worst")).withColumnRenamed("a", "vec_id")
+    worst = lists.groupBy("a").agg(F.min("cosine").alias("worst")).withColumnRenamed("a", "vec_id")
     known = vectors.select("vec_id", "unit").join(worst, "vec_id", "left").na.fill(-1.0, ["worst"])
     return (
         near.join(known, "vec_id").withColumn("part", F.pmod(F.xxhash64("centre"), F.lit(parts * 4)))

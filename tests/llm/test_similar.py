@@ -97,6 +97,18 @@ def test_near_vectors_equal_all_pairs(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, *_ in odd)
 
 
+def test_one_link_between_dense_groups_joins_them(spark):
+    # Two made-up fans of 100 directions, even and odd ids; only 100 and 101 are within 18.19 degrees of each other.
+    degrees = {i: (0 if i % 2 == 0 else 20.3) + i / 120 for i in range(200)} | {100: 2.0, 101: 20.0}
+    rows = [(i, [float(np.cos(np.radians(d))), float(np.sin(np.radians(d)))]) for i, d in degrees.items()]
+    near = {(i, j) for i in degrees for j in degrees if i != j and np.cos(np.radians(degrees[i] - degrees[j])) >= 0.95}
+    assert [(i, j) for i, j in near if i % 2 < j % 2] == [(100, 101)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: r for r in embedding_dedup.near_vectors(spark, table).collect()}
+    assert {r.component_id for r in got.values()} == {0}
+    assert sum(r.n_links for r in got.values()) == len(near)
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (60, 61), (61, 60)]
     got = {r.node: r.component for r in connected_components(
