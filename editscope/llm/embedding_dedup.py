@@ -14,12 +14,12 @@ from editscope.llm.common import checkpointed, connected_components
 
 #: Neighbours kept for each vector: they steer the search, and every link found counts whether a list holds it or not.
 NEIGHBOURS = 12
-#: Random trees that the lists start from.
-TREES = 6
-#: Vectors that are compared with each other at the start; vectors that one task holds.
-LEAF, PART = 200, 4_000
-#: Refinement ends when fewer than this share of the lists change and the audit finds this share of all links.
-FEW_CHANGES, MIN_RECALL, MAX_ROUNDS = 0.02, 0.95, 8
+#: Vectors of a leaf, which are all compared with each other; vectors that one task holds.
+LEAF, PART = 1_000, 4_000
+#: Chance that the random trees of one round miss a pair at the threshold; every pair gets two rounds or more.
+MISSED = 0.01
+#: The search gives up with an error if it still finds new links after so many rounds.
+MAX_ROUNDS = 40
 #: Vectors compared with all others in the audit: those with the smallest hash of their id.
 AUDITED = 500
 
@@ -145,11 +145,12 @@ def near_vectors(
     """Link vectors whose cosine is at least ``threshold``.
 
     Returns ``vec_id, n_links, component_id, kept``.  Equal vectors are one
-    from the start.  Random trees give every vector a first list of neighbours,
-    and each round compares the neighbours of every vector with each other.
-    Every link found joins components, however full the lists of its ends are.
-    The audit compares a bounded sample with all rows, and rounds go on until
-    it finds nearly all links.  A list that is
+    from the start.  Each round compares the vectors that fresh random trees
+    put together, more trees for a larger table, and the neighbours of every
+    vector with each other.  Every link found joins components, however full
+    the lists of its ends are.  Rounds go on until one joins nothing new and
+    all links of a bounded sample, which is compared with all rows, lie within
+    components; if that is never reached, an error says so.  A list that is
     full of links is too short to count them, so lists are enlarged to the
     whole component: its vectors are compared part by part, and only counts
     leave the tasks.
@@ -173,21 +174,27 @@ def near_vectors(
     n = vectors.count()
     parts = max(1, math.ceil(n / PART))
 
-    graph = checkpointed(spark, _nearest(_compared_in_trees(vectors, parts, size, TREES, threshold, 0)))
-    components = connected_components(spark, graph.where("joins").select("a", "b"))
+    levels = max(0, math.ceil(math.log2(max(n, 1) / LEAF)))
     truth = checkpointed(spark, _audit(vectors, threshold))
-    for _ in range(MAX_ROUNDS):
-        before = graph.where(F.col("rank") <= NEIGHBOURS)
-        known = before.select("a", "b", "cosine", F.lit(False).alias("joins"))
-        graph = checkpointed(spark, _nearest(known.union(_refined(vectors, before, parts, threshold))))
-        components = connected_components(spark, graph.where("joins").select("a", "b").union(components))
+    graph = components = None
+    joined = -1
+    for turn in range(MAX_ROUNDS):
+        edges = _compared_in_trees(vectors, parts, size, _trees(levels, threshold), threshold, turn)
+        if graph is not None:
+            lists = graph.where(F.col("rank") <= NEIGHBOURS)
+            known = lists.select("a", "b", "cosine", F.lit(False).alias("joins"))
+            edges = edges.union(_refined(vectors, lists, parts, threshold)).union(known)
+        graph = checkpointed(spark, _nearest(edges))
+        links = graph.where("joins").select("a", "b")
+        components = connected_components(spark, links if components is None else links.union(components))
         ends = [components.select(F.col("node").alias(x), F.col("component").alias(f"{x}_in")) for x in "ab"]
-        found, total = truth.join(ends[0], "a", "left").join(ends[1], "b", "left").agg(
-            F.count(F.when(F.col("a_in") == F.col("b_in"), 1)), F.count("*")
-        ).first()
-        changed = graph.where(F.col("rank") <= NEIGHBOURS).join(before, ["a", "b"], "left_anti").count()
-        if changed <= FEW_CHANGES * n * NEIGHBOURS and found >= MIN_RECALL * total:
+        missed = truth.join(ends[0], "a", "left").join(ends[1], "b", "left").where("not (a_in <=> b_in) or a_in is null").count()
+        before, joined = joined, components.where("node <> component").count()
+        # A table of one leaf has been compared as a whole.
+        if not missed and (joined == before or not levels):
             break
+    else:
+        raise RuntimeError(f"near vectors: still new links after {MAX_ROUNDS} rounds, {missed} links of the audit not found")
 
     members = components.withColumnRenamed("node", "vec_id").join(vectors, "vec_id")
     linked = _links_in_components(members, threshold, parts)
@@ -208,6 +215,12 @@ def near_vectors(
     )
 
 
+def _trees(levels: int, threshold: float) -> int:
+    """Trees that miss a pair at the threshold with a chance of MISSED, if each level may part it."""
+    together = (1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi) ** levels
+    return 1 if together > 1 - MISSED else math.ceil(math.log(MISSED) / math.log1p(-together))
+
+
 def _compared_in_trees(
     vectors: DataFrame, parts: int, size: int, trees: int, threshold: float, turn: int
 ) -> DataFrame:

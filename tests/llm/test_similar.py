@@ -109,6 +109,20 @@ def test_one_link_between_dense_groups_joins_them(spark):
     assert sum(r.n_links for r in got.values()) == len(near)
 
 
+def test_rare_near_pairs_are_found_among_many_leaves(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "LEAF", 20)
+    monkeypatch.setattr(embedding_dedup, "PART", 400)
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((4000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    aside = rng.standard_normal((200, 64))
+    aside -= (aside * x[:200]).sum(axis=1)[:, None] * x[:200]
+    x[2000:2200] = 0.955 * x[:200] + np.sqrt(1 - 0.955**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: r.component_id for r in embedding_dedup.near_vectors(spark, table).collect()}
+    assert got == {i: i - 2000 if 2000 <= i < 2200 else i for i in range(4000)}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (60, 61), (61, 60)]
     got = {r.node: r.component for r in connected_components(
