@@ -155,6 +155,40 @@ def _links(texts: DataFrame, placed: DataFrame) -> DataFrame:
     return texts.join(placed, "doc_id").groupBy("block").applyInPandas(_block_links, "a bigint, b bigint")
 
 
+def _apart_blocks(apart: DataFrame, banded: DataFrame) -> DataFrame:
+    """Blocks (``doc_id, block, asks``) that compare documents outside the main group of their cluster with the rest.
+
+    ``apart`` has ``doc_id, component, c, asks``: the cluster, the group found
+    so far, and whether it is another than the main one.  Where few documents
+    ask, they meet their whole cluster, otherwise only those that share a band
+    with them.  Both sides are cut, so a block holds one part of those that
+    ask and one part of all, however many there are.
+    """
+    asking = apart.groupBy("component").agg(F.count_if("asks").alias("n_asking"))
+    sized = apart.join(asking, "component").where("n_asking > 0")
+    few = F.col("n_asking") <= BLOCK_DOCS
+    whole = sized.where(few).select("doc_id", "c", "asks", F.concat(F.lit("c"), "component").alias("key"))
+    shared = sized.where(~few).join(banded, "doc_id").select("doc_id", "c", "asks", F.concat(F.lit("b"), "band").alias("key"))
+    members = whole.union(shared)
+    # Where all are of one group already, there is nothing to find.
+    keys = members.groupBy("key").agg(
+        F.count("*").alias("n"), F.count_if("asks").alias("n_asking"), F.min("c").alias("low"), F.max("c").alias("high")
+    ).where("n_asking > 0 and low < high").select(
+        "key", "n", F.ceil(F.col("n_asking") / BLOCK_DOCS).cast("int").alias("rows"),
+        F.ceil(F.col("n") / BLOCK_DOCS).cast("int").alias("columns"),
+    )
+    small = F.col("columns") == 1
+    packs = max(1, math.ceil((keys.where(small).agg(F.sum("n")).first()[0] or 0) / BLOCK_DOCS))
+    met, h = members.join(keys, "key"), F.xxhash64("doc_id")
+    packed = met.where(small).select("doc_id", F.pmod(F.xxhash64("key"), F.lit(packs)).cast("string").alias("block"), "asks")
+    row, column = F.pmod(h, "rows").cast("int"), F.pmod(h, "columns").cast("int")
+    cut, name = met.where(~small), F.concat_ws("/", "key", "row", "column").alias("block")
+    ask = cut.where("asks").withColumn("row", row).withColumn("column", F.explode(F.sequence(F.lit(0), F.col("columns") - 1)))
+    answer = cut.withColumn("column", column).withColumn("row", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
+    blocks = packed.union(ask.select("doc_id", name, "asks")).union(answer.select("doc_id", name, F.lit(False)))
+    return blocks.groupBy("doc_id", "block").agg(F.max("asks").alias("asks"))
+
+
 def near_duplicates(
     spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -168,8 +202,10 @@ def near_duplicates(
     with a chance below 1e-9, and each cluster is searched with inverted lists.
     A cluster too large for a task is cut into blocks that share some pivots;
     what then still stands apart from the cluster's main component is searched
-    for in all its blocks.  So a hot group costs in proportion to its size, no
-    pairs are enumerated, and no link between components is lost.
+    for in all its blocks or, if that is much, among the documents that share a
+    band with it.  So a hot group costs in proportion to its size, no task holds
+    more than a few blocks, and no link between components is lost.  Only a
+    band that very many unlinked documents share is compared block by block.
 
     Null and empty texts have no shingles and link with nothing, nor do rows
     with a null id.  Rows that repeat an id are one document; an empty table
@@ -210,8 +246,7 @@ def near_duplicates(
         main = main.withColumn("c", F.coalesce("c", "doc_id"))
         most = main.groupBy("component", "c").count().groupBy("component").agg(F.max_by("c", "count").alias("main"))
         apart = main.join(most, "component").withColumn("asks", F.col("c") != F.col("main"))
-        rest = apart.withColumn("part", F.explode(F.when(F.col("asks"), every).otherwise(own)))
-        links = links.union(_links(texts, rest.select("doc_id", name, "asks")))
+        links = links.union(_links(texts, _apart_blocks(apart.select("doc_id", "component", "c", "asks"), banded)))
 
     merged = connected_components(spark, links).withColumnRenamed("node", "first_id")
     equal = usable.select("doc_id", "set_a", "set_b", "n_shingles").join(sets, ["set_a", "set_b", "n_shingles"])

@@ -64,6 +64,25 @@ def test_near_duplicates_equal_all_pairs(spark, docs, monkeypatch, block):
     assert len(links) > 20
 
 
+def test_no_block_holds_a_large_cluster_without_links(spark, docs, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCS", 20)
+    monkeypatch.setattr(jaccard_join, "PIVOTS", 2)
+    largest, search = [], jaccard_join._links
+
+    def measured(texts, placed):
+        largest.append(placed.groupBy("block").count().agg({"count": "max"}).first()[0])
+        return search(texts, placed)
+
+    monkeypatch.setattr(jaccard_join, "_links", measured)
+    # Made-up texts that share half of their words and are no near duplicates, but for the last, a copy with one more word.
+    rng, passage = random.Random(5), " ".join(f"p{i}" for i in range(60))
+    texts = [f"{passage} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(50)) for _ in range(400)]
+    rows = [*enumerate(texts), (400, texts[7] + " more")]
+    got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(spark, docs(rows)).collect()}
+    assert got == {**{i: i for i in range(400)}, 400: 7}
+    assert len(largest) == 2 and max(largest) <= 100, largest
+
+
 def test_repeated_passages_equal_all_windows(docs):
     texts, first = _texts(seed=9), {}
     words = {i: WORD.findall(t or "") for i, t in texts.items()}
