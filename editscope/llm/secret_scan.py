@@ -168,13 +168,13 @@ def redact_secrets(
     """The same documents with every credential replaced by ``[SECRET]``; all other columns stay."""
     secrets = (
         scan_secrets(docs, model, id_col, text_col).where("is_secret")
-        .groupBy(F.col("doc_id").alias(id_col)).agg(F.collect_set("candidate").alias("_secrets"))
+        .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("candidate").alias("_secrets"))
     )
     # Longer ones first, so that none is replaced inside another.
     longest = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
     clean = F.aggregate(longest, F.col(text_col), lambda text, secret: F.replace(text, secret, F.lit("[SECRET]")))
     return (
-        docs.join(secrets, id_col, "left")
+        docs.join(secrets, F.col(id_col).eqNullSafe(F.col("_id")), "left")
         .withColumn(text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(clean))
         .select(docs.columns)
     )
