@@ -9,8 +9,8 @@ blocks of the ordering key:
 
 1. one window per ``(sequence, block)`` computes the running value inside
    the block;
-2. a per-block summary (one row per block) is aggregated straight from the
-   input, so each task passes on about one row for each block it has read;
+2. a per-block summary (one row per block) is aggregated from the same
+   shuffled rows, so the input is read and shuffled once;
 3. each block's incoming value - from all earlier blocks - is carried over
    the summary table, which is the same problem one level up: it is solved
    by the same blocked algorithm (``levels`` deep, chosen from the input's
@@ -93,8 +93,8 @@ def carry_forward(
     sequence (a line number, a position).  Blocks are ``order_col`` divided
     by ``block_size``, or the values of ``block_col`` when given (for example
     the input split a row was read from); rows are then ordered by block
-    first and ``order_col`` second.  Rows with a NULL sequence key belong to
-    no sequence and are dropped.  ``levels`` (default: from the input's size
+    first and ``order_col`` second.  Rows with a NULL sequence key or block
+    belong to no sequence and are dropped.  ``levels`` (default: from the input's size
     estimate, see :func:`auto_levels`) sets how many times block summaries
     are themselves carried blockwise before one window spans a sequence.
     """
@@ -107,9 +107,9 @@ def carry_forward(
     keys = [*sequence_cols, blk]
     tag = f"{_depth}_"
     src = {c.name: f"_src{tag}{c.name}" for c in carries}
-    staged = df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in sequence_cols]))
     block = F.col(block_col) if block_col else F.floor(F.col(order_col) / F.lit(block_size))
-    staged = staged.withColumn(blk, block)
+    staged = df.withColumn(blk, block)
+    staged = staged.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in keys]))
     for c in carries:
         staged = staged.withColumn(src[c.name], c.expr)
 
@@ -128,14 +128,19 @@ def carry_forward(
         else:
             inner[c.name] = F.coalesce(F.sum(s).over(before), F.lit(0))
             outgoing[c.name] = F.coalesce(F.sum(s), F.lit(0))
-    windowed = staged.select(
+    # Window and summary read the same shuffled rows.  Generating the columns above
+    # the exchange keeps Catalyst from pruning it differently for each, so that
+    # Spark reads the input once and reuses the exchange.
+    rest = [c for c in staged.columns if c not in keys]
+    dealt = staged.repartition(*keys).select(*keys, F.inline(F.array(F.struct(*rest))))
+    windowed = dealt.select(
         *df.columns,
         blk,
         *[v.alias(f"_in{tag}{k}") for k, v in inner.items()],
     )
 
     # What a block hands on: its last non-NULL value, its count or its sum.
-    summary = staged.groupBy(*keys).agg(*[v.alias(f"_out{tag}{k}") for k, v in outgoing.items()])
+    summary = dealt.groupBy(*keys).agg(*[v.alias(f"_out{tag}{k}") for k, v in outgoing.items()])
     # Incoming value of a block: last non-NULL outgoing value of the earlier
     # blocks, or the sum of their counts.
     lifted = [

@@ -11,7 +11,7 @@ content and the lineage is cut.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editscope.config import run_dir
@@ -58,34 +58,39 @@ def dump_contributor_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_tsv(spark, out, [("contributor", "string"), ("edits", "bigint"), ("reverts", "bigint")])
 
 
+def file_key(source_file: Column) -> Column:
+    """The partition key of a dump file: short, whatever the length of the file's path."""
+    return F.md5(source_file)
+
+
 def write_revisions(revisions: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store the revisions table as Parquet, partitioned by dump file.
+    """Store the revisions table as Parquet, partitioned by dump file (column ``file_key``).
 
     Rows are range-partitioned on ``(source_file, rev_seq)`` before the
     write, so a file holding a large share of the dump is written by many
     tasks (several part files in its folder), each in revision order.
     """
     (
-        revisions.repartitionByRange("source_file", "rev_seq")
+        revisions.withColumn("file_key", file_key(F.col("source_file")))
+        .repartitionByRange("source_file", "rev_seq")
         .sortWithinPartitions("source_file", "rev_seq")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
+        .partitionBy("file_key")
         .parquet(path)
     )
 
 
 def read_revisions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(dump.REVISIONS_SCHEMA).parquet(path).select(
-        "source_file", "rev_seq", "article_title", "username", "ip", "comment"
-    )
+    """The table that :func:`write_revisions` stored, with its ``file_key``."""
+    return spark.read.schema(f"{dump.REVISIONS_SCHEMA}, file_key string").parquet(path)
 
 
 def revisions_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flatten the dump into a revisions table, written once as Parquet for all later jobs."""
     out = run_dir(spark, "revisions")
     write_revisions(dump_revisions(spark, source_dir), out)
-    return read_revisions(spark, out)
+    return read_revisions(spark, out).drop("file_key")
 
 
 def revision_flags(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ they may be brought to the driver to plan the next job.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from editscope.config import run_dir
 from editscope.operators import articles, dump
-from editscope.plans.dump_jobs import read_revisions, write_revisions
+from editscope.plans.dump_jobs import file_key, read_revisions, write_revisions
 from editscope.plans.table_jobs import stored_article_edits
 from editscope.sources import tables
 from editscope.streaming.feed_streams import StormTable, parquet_stream, revision_title_counts
@@ -42,6 +44,11 @@ class _Ledger:
         return self.read(spark).select("file_name").distinct()
 
 
+def _key(file_name: str) -> str:
+    """:func:`editscope.plans.dump_jobs.file_key` of one name."""
+    return hashlib.md5(file_name.encode()).hexdigest()
+
+
 def _pending_files(spark: SparkSession, lines: DataFrame, ledger: _Ledger) -> list[str]:
     """Dump files present in ``lines`` and not yet in the ledger, in name order."""
     pending = lines.select("file_name").distinct().join(F.broadcast(ledger.files(spark)), "file_name", "left_anti")
@@ -102,7 +109,7 @@ class RevisionIngest:
     """Dump-to-revisions ingest that lands whole files and resumes after a stop.
 
     Each job processes a group of pending files and writes their revisions
-    with dynamic partition overwrite on ``source_file``: a file's partition
+    with dynamic partition overwrite on the dump file: a file's partition
     appears at job commit and replaces any leftover of an interrupted
     attempt.  The ledger then records the files; readers see only ledgered
     files, so a file's rows appear only once it has fully landed.  A file whose
@@ -118,9 +125,10 @@ class RevisionIngest:
         """Ingest pending files, all in one job unless ``files_per_job`` is given; stops early after ``max_jobs`` jobs. Returns the jobs run."""
         self.ledger.create(spark)
         pending = _pending_files(spark, lines, self.ledger)
-        if stored := sorted(set(pending) & self._stored_files(spark)):
-            self.ledger.append(spark, stored, -1)
-            pending = [name for name in pending if name not in stored]
+        stored = self._stored_keys(spark)
+        if unrecorded := [name for name in pending if _key(name) in stored]:
+            self.ledger.append(spark, unrecorded, -1)
+            pending = [name for name in pending if _key(name) not in stored]
         jobs, files_per_job = 0, files_per_job or max(1, len(pending))
         for start in range(0, len(pending), files_per_job):
             if max_jobs is not None and jobs >= max_jobs:
@@ -131,19 +139,19 @@ class RevisionIngest:
             jobs += 1
         return jobs
 
-    def _stored_files(self, spark: SparkSession) -> set[str]:
-        """Files with a committed partition in the table."""
+    def _stored_keys(self, spark: SparkSession) -> set[str]:
+        """Keys of the files with a committed partition in the table."""
         try:
-            rows = read_revisions(spark, self.table).select("source_file").distinct().collect()
+            rows = read_revisions(spark, self.table).select("file_key").distinct().collect()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return set()
-        return {row.source_file for row in rows}
+        return {row.file_key for row in rows}
 
     def read(self, spark: SparkSession) -> DataFrame:
-        landed = self.ledger.files(spark).withColumnRenamed("file_name", "source_file")
-        return read_revisions(spark, self.table).join(F.broadcast(landed), "source_file", "left_semi")
+        landed = self.ledger.files(spark).select(file_key(F.col("file_name")).alias("file_key"))
+        return read_revisions(spark, self.table).join(F.broadcast(landed), "file_key", "left_semi").drop("file_key")
 
 
 def revisions_ingest_resume(spark: SparkSession, source_dir: str) -> DataFrame:

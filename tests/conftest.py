@@ -30,9 +30,3 @@ def spark(tmp_path_factory):
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
     return os.environ["TEST_DATA_DIR"]
-
-
-def lines_df(spark, file_name: str, text: str, col: str = "file_name"):
-    """A (file, line_no, line) DataFrame from a block of text, one row per line."""
-    rows = [(file_name, i + 1, line) for i, line in enumerate(text.split("\n"))]
-    return spark.createDataFrame(rows, f"{col} string, line_no bigint, line string")

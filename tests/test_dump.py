@@ -8,7 +8,7 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import lines_df
+from line_tables import lines_df
 from editscope.operators import articles, contributors, dump
 from editscope.plans import batch_layer
 from editscope.sources.textfiles import read_numbered_lines, read_text_splits
@@ -231,3 +231,13 @@ def test_the_batch_layer_runs_from_raw_dumps(spark, tmp_path):
     paths = batch_layer.run_batch_layer(spark, lines, str(tmp_path / "out"), block_col="split_start")
     counts = {tuple(r.value.split("\t")) for r in spark.read.text(paths["edit_counts"]).collect()}
     assert counts == {("R&amp;D", "3"), ("Talk:Tea", "5")}
+
+
+def test_the_batch_layer_runs_from_a_folder_with_a_very_long_path(spark, tmp_path):
+    folder = tmp_path / ("é" * 100) / ("deep folder " * 10)
+    folder.mkdir(parents=True)
+    (folder / f"{'history-' * 20}.xml").write_text(SMALL_DUMP)
+    lines = read_text_splits(spark, str(tmp_path))
+    paths = batch_layer.run_batch_layer(spark, lines, str(tmp_path / "out"), block_col="split_start")
+    stored = {(r.table_name, r.name): r.edits for r in batch_layer.stored_counts(spark, paths).collect()}
+    assert stored["edit_counts", "R&amp;D"] == 3

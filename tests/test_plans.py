@@ -53,6 +53,17 @@ def test_carried_titles_take_one_line_window_and_narrow_summaries(spark, folder)
     assert len([w for w in windows if "line_no" in w]) == 1
 
 
+@pytest.mark.parametrize("job", [
+    dump_jobs.dump_top_articles, dump_jobs.dump_file_summary, dump_jobs.dump_top_contributors,
+    dump_jobs.contributor_stats_legacy_comments,
+])
+def test_the_dump_is_read_once(spark, folder, job):
+    df = job(spark, folder)
+    df.collect()
+    plan = _plan(df).split("== Initial Plan ==")[0]
+    assert plan.count("Scan parquet") == 1 and "ReusedExchange" in plan
+
+
 def test_key_lookup_reaches_the_scan(spark, folder):
     cells = serving_jobs.serving_upsert(spark, folder)
     one = _plan(serving.lookup_rows(cells, ["Project:Help desk/Open questions"]))

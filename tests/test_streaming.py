@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import lines_df
+from line_tables import lines_df
 from editscope.operators import articles, dump, feed, serving
 from editscope.plans import dump_jobs
 from editscope.plans.incremental import RevisionIngest
@@ -177,9 +177,10 @@ def test_an_unrecorded_landing_is_not_written_again(spark, tmp_path):
     ingest.ledger.create(spark)
     # A run that stops between committing a file's revisions and recording the file.
     dump_jobs.write_revisions(dump.extract_revisions(lines.filter("file_name = '007'")), ingest.table)
-    landed = set((tmp_path / "ingest" / "revisions" / "source_file=007").iterdir())
+    (folder,) = (tmp_path / "ingest" / "revisions").glob("file_key=*")
+    landed = set(folder.iterdir())
     assert ingest.run(spark, lines) == 1
-    assert set((tmp_path / "ingest" / "revisions" / "source_file=007").iterdir()) == landed
+    assert set(folder.iterdir()) == landed
     assert ingest.run(spark, lines) == 0
     assert sorted((r.source_file, r.rev_seq) for r in ingest.read(spark).collect()) == [("007", 1), ("008", 1), ("008", 2)]
 
