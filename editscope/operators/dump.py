@@ -22,7 +22,7 @@ revision, so no file is ever processed by a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editscope.functions import dump_contributor, first_tag_text, revert_flag
@@ -34,8 +34,14 @@ REVISIONS_SCHEMA = (
 )
 
 
+def saved_time(line: Column) -> Column:
+    """The line's ``<timestamp>``; null if it has none or no valid one."""
+    return F.try_to_timestamp(first_tag_text(line, "timestamp"), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
+
+
 def line_features(
-    lines: DataFrame, extra: tuple[str, ...] = (), file_marks: bool = False, identity: bool = False
+    lines: DataFrame, extra: tuple[str, ...] = (), file_marks: bool = False, identity: bool = False,
+    times: bool = False,
 ) -> DataFrame:
     """Per line: opening / closing flags and the element texts the rules read.
 
@@ -43,7 +49,8 @@ def line_features(
     columns are passed through; ``file_marks`` also keeps ``<page>`` and
     ``</mediawiki>`` lines (flags ``is_page``, ``is_end``) and each file's
     first line, for file audits.  ``identity`` also reads the revision's own
-    id, its parent's id and the hash of its text.
+    id, its parent's id and the hash of its text, and ``times`` the time it
+    was saved.
     """
     ln = F.col("line")
     marks = [ln.contains("<page>").alias("is_page"), ln.contains("</mediawiki>").alias("is_end")] if file_marks else []
@@ -56,6 +63,8 @@ def line_features(
             first_tag_text(ln, "parentid").alias("parent_id"),
             first_tag_text(ln, "sha1").alias("sha1"),
         ]
+    if times:
+        marks.append(saved_time(ln).alias("saved_at"))
     feats = lines.select(
         "file_name",
         "line_no",
@@ -83,6 +92,8 @@ def line_features(
             keep | F.col("at_contributor") | F.col("own_id").isNotNull()
             | F.col("parent_id").isNotNull() | F.col("sha1").isNotNull()
         )
+    if times:
+        keep = keep | F.col("saved_at").isNotNull()
     return feats.filter(keep)
 
 
@@ -119,7 +130,7 @@ def assign_lines(
     return filled
 
 
-def revisions_from_lines(assigned: DataFrame, identity: bool = False) -> DataFrame:
+def revisions_from_lines(assigned: DataFrame, identity: bool = False, times: bool = False) -> DataFrame:
     """Aggregate assigned lines into one row per revision (see :func:`extract_revisions`)."""
     member = assigned.filter(
         F.col("open_ln").isNotNull()
@@ -147,6 +158,9 @@ def revisions_from_lines(assigned: DataFrame, identity: bool = False) -> DataFra
             F.nullif("parent_id", F.lit("")).alias("parent_id"),
             F.nullif("sha1", F.lit("")).alias("sha1"),
         ]
+    if times:
+        more.append(last_of("saved_at").alias("saved_at"))
+        own.append("saved_at")
     return member.groupBy("file_name", "open_ln").agg(
         F.max(F.when(at_open, F.col("open_seq"))).alias("rev_seq"),
         F.max(F.when(at_open, F.col("title_before"))).alias("article_title"),
@@ -171,11 +185,12 @@ def extract_revisions(
     block_col: str | None = None,
     levels: int | None = None,
     identity: bool = False,
+    times: bool = False,
 ) -> DataFrame:
     """One row per revision: ``source_file, rev_seq, article_title, username, ip, comment``.
 
     With ``identity`` also ``revision_id, parent_id, sha1`` (null where the
-    dump has none or an empty one).
+    dump has none or an empty one), with ``times`` also ``saved_at``.
 
     ``rev_seq`` is the 1-based position of the revision among its file's
     revisions in line order; ``article_title`` is NULL for revisions before
@@ -183,8 +198,8 @@ def extract_revisions(
     ``block_col`` (see :func:`editscope.sources.textfiles.read_text_splits`)
     it only has to increase within each block.
     """
-    feats = line_features(lines, (block_col,) if block_col else (), identity=identity)
-    return revisions_from_lines(assign_lines(feats, block_size, block_col, levels), identity)
+    feats = line_features(lines, (block_col,) if block_col else (), identity=identity, times=times)
+    return revisions_from_lines(assign_lines(feats, block_size, block_col, levels), identity, times)
 
 
 def revision_titles(lines: DataFrame, block_size: int = DEFAULT_BLOCK, block_col: str | None = None) -> DataFrame:
@@ -222,7 +237,7 @@ def batch_view(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     cut-off.
     """
     ln = F.col("line")
-    ts = F.try_to_timestamp(first_tag_text(ln, "timestamp"), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
+    ts = saved_time(ln)
     feats = lines.select(
         "file_name", "line_no",
         ln.contains("<revision>").alias("is_open"),

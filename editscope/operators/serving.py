@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editscope.functions import contention_tier
+from editscope.operators.ordered import Carry, carry_forward
 
 CELLS_SCHEMA = "row_key string, column_name string, value string, seq bigint, first_seq bigint"
 
@@ -61,6 +62,24 @@ def upsert_cells(cells: DataFrame | None, new_cells: DataFrame) -> DataFrame:
     )
 
 
+def cell_history(puts: DataFrame) -> DataFrame:
+    """Which value each cell held from when to when: ``row_key, column_name, value, from_seq, to_seq``.
+
+    ``puts`` has ``seq, row_key, family, qualifier, value``.  Neighbouring puts
+    of a cell with the same value form one stretch; ``to_seq`` is null while it
+    lasts.  The rows with ``from_seq <= s`` and ``to_seq`` null or above ``s`` are the
+    cells after the put ``s``.  A cell that receives very many puts is compared
+    block by block along the log.
+    """
+    cell, block = ["row_key", "column_name"], 1 << 22
+    written = puts_as_cells(puts).drop("first_seq")
+    compared = carry_forward(written, cell, "seq", [Carry("held", F.struct("value"), "last_before")], block)
+    starts = compared.filter(F.col("held").isNull() | ~F.col("held.value").eqNullSafe(F.col("value")))
+    backwards = starts.drop("held").withColumn("back", -F.col("seq"))
+    ended = carry_forward(backwards, cell, "back", [Carry("to_seq", F.col("seq"), "last_before")], block)
+    return ended.select("row_key", "column_name", "value", F.col("seq").alias("from_seq"), "to_seq")
+
+
 def lookup_rows(cells: DataFrame, keys: list[str] | DataFrame) -> DataFrame:
     """All cells of the requested row keys; unknown keys contribute nothing.
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editscope.config import run_dir
 from editscope.sources.textfiles import read_text_lines, write_text_lines
 
 
@@ -42,3 +43,10 @@ def read_tsv(spark: SparkSession, path: str, schema: list[tuple[str, str]]) -> D
         for i, (name, t) in enumerate(schema)
     ]
     return lines.filter(F.col("line").rlike(pattern)).select(*cols)
+
+
+def stored(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint folder and read it back."""
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

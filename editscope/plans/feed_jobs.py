@@ -9,12 +9,15 @@ into the filter, so no value passes through the Python driver.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editscope.config import run_dir
 from editscope.functions import xml_escape
-from editscope.operators import approx, articles, contributors, dump, feed
+from editscope.operators import approx, articles, contributor_rollup, contributors, dump, feed, live_contention
+from editscope.plans.exchange import stored
 from editscope.sources import tables
 
 
@@ -101,3 +104,25 @@ def lambda_storm_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
 def lambda_tier_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contention tiers over the merged batch and speed views."""
     return articles.tier_counts(lambda_article_counts(spark, source_dir))
+
+
+def live_edit_contention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How contested its article was at the moment of each live edit, from dump and feed together."""
+    revisions = dump.extract_revisions(tables.dump_lines(spark, source_dir), times=True)
+    history = revisions.groupBy("article_title", "saved_at").agg(F.count(F.lit(1)).alias("edits"))
+    return live_contention.live_contention(stored(spark, history, "edit_times"), feed_dedup(spark, source_dir))
+
+
+#: Ranges that the contributor report answers: a month, five weeks over New Year, and three months.
+REPORT_RANGES = [
+    (date(2024, 12, 1), date(2024, 12, 31)),
+    (date(2024, 12, 15), date(2025, 1, 20)),
+    (date(2024, 12, 1), date(2025, 2, 28)),
+]
+
+
+def article_contributor_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store summaries of who edited each article when, and answer three ranges of days from them."""
+    path = run_dir(spark, "contributor_rollup")
+    contributor_rollup.write_summaries(spark, _feed(spark, source_dir), path)
+    return contributor_rollup.distinct_contributors(spark, path, REPORT_RANGES)

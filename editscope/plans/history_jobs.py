@@ -6,44 +6,82 @@ and read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
 
-from editscope.config import run_dir
-from editscope.operators import contributors, dump, feed, page_history, revert_patterns
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from editscope.operators import contributors, dump, exports, feed, graphs, page_history, revert_patterns, storm_periods
 from editscope.plans.dump_jobs import dump_revisions
+from editscope.plans.exchange import stored
 from editscope.sources import tables
 
 
-def _stored(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    path = run_dir(spark, job)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def _reexported_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = tables.reexport_lines(spark, source_dir)
-    return _stored(spark, dump.extract_revisions(lines, identity=True), "reexported_revisions")
+    return stored(spark, dump.extract_revisions(lines, identity=True, times=True), "reexported_revisions")
 
 
 def _page_positions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored(spark, page_history.page_positions(_reexported_revisions(spark, source_dir)), "page_positions")
+    return stored(spark, page_history.page_positions(_reexported_revisions(spark, source_dir)), "page_positions")
+
+
+def _positions_and_reverts(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    placed = _page_positions(spark, source_dir)
+    return placed, stored(spark, page_history.exact_reverts(placed), "exact_reverts")
 
 
 def dump_page_revision_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit page histories: revisions whose id repeats or whose parent is not the previous revision."""
     faulty = page_history.faulty_revision_ids(_reexported_revisions(spark, source_dir))
-    return _stored(spark, faulty, "faulty_revisions")
+    return stored(spark, faulty, "faulty_revisions")
 
 
 def identity_reverts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revisions that restore an earlier text, which one, and how many edits they undo."""
-    return page_history.exact_reverts(_page_positions(spark, source_dir)).drop("position")
+    return page_history.exact_reverts(_page_positions(spark, source_dir)).drop("position", "saved_at")
 
 
 def edit_war_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of contributors who undid each other's edits on the same article."""
-    placed = _page_positions(spark, source_dir)
-    return page_history.edit_war_pairs(placed, _stored(spark, page_history.exact_reverts(placed), "exact_reverts"))
+    return page_history.edit_war_pairs(page_history.people_reverted(*_positions_and_reverts(spark, source_dir)))
+
+
+def edit_war_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of contributors who revert each other in circles, per article."""
+    undid = page_history.people_reverted(*_positions_and_reverts(spark, source_dir))
+    edges = undid.select("article_title", F.col("contributor").alias("src"), F.col("undone").alias("dst"))
+    groups = graphs.strong_groups(edges, ["article_title"], partial(stored, spark))
+    members = F.count(F.lit(1)).over(Window.partitionBy("article_title", "label"))
+    return groups.select("article_title", F.col("node").alias("contributor"), F.col("label").alias("group_name"), members.alias("members"))
+
+
+def edit_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every revision the exact revert that first undid it, by whom, and after how long."""
+    return page_history.edit_survival(*_positions_and_reverts(spark, source_dir))
+
+
+def reverted_contributors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of each contributor's own edits others undid, and how fast."""
+    return page_history.reverted_contributors(stored(spark, edit_survival(spark, source_dir), "edit_survival"))
+
+
+def monthly_editor_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Edits, reverts, active and new editors per month of the dump."""
+    return page_history.monthly_activity(dump.extract_revisions(tables.dump_lines(spark, source_dir), times=True))
+
+
+def export_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revisions added, removed or changed between two exports of the dump; the table is stored."""
+    earlier = dump.extract_revisions(tables.dump_lines(spark, source_dir), identity=True)
+    later = dump.extract_revisions(tables.later_dump_lines(spark, source_dir), identity=True)
+    return stored(spark, exports.compare_exports(earlier, later), "export_comparison")
+
+
+def edit_storm_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods in which an article was edited much faster than over its history as a whole."""
+    revisions = dump.extract_revisions(tables.later_dump_lines(spark, source_dir), times=True)
+    return storm_periods.storm_periods(storm_periods.timed_gaps(revisions), partial(stored, spark))
 
 
 def article_revert_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,3 +104,19 @@ def coordinated_revert_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = tables.revision_feed(spark, source_dir)
     accounts = contributors.clean_contributors(feed.feed_contributor_stats(rows))
     return revert_patterns.coordinated_pairs(feed.dedup_feed(rows), accounts)
+
+
+def coordinated_revert_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closely knit groups of accounts whose reverts keep landing together.
+
+    Every two partners of a group have at least two more partners in common.
+    """
+    pairs = coordinated_revert_pairs(spark, source_dir).select(F.col("account_a").alias("a"), F.col("account_b").alias("b"))
+    store = partial(stored, spark)
+    close = graphs.close_pairs(pairs, store).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    groups = graphs.connected_groups(close, [], store)
+    partners = graphs.both_ways(close, []).groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("partners"))
+    members = groups.groupBy("label").agg(F.count(F.lit(1)).alias("members"))
+    return groups.join(partners, "node").join(members, "label").select(
+        F.col("node").alias("account"), F.col("label").alias("group_name"), "members", "partners"
+    )

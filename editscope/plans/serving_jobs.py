@@ -9,6 +9,7 @@ from editscope.config import run_dir
 from editscope.operators import serving
 from editscope.operators.ordered import ordered_ids
 from editscope.plans.dump_jobs import serving_cells_by_count
+from editscope.plans.exchange import stored
 from editscope.plans.table_jobs import stored_article_edits
 from editscope.sources import tables
 
@@ -104,3 +105,8 @@ def serving_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     refreshed = refresh_cells(stored, stored_article_edits(spark, source_dir))
     serving.write_cells(refreshed, f"{base}/v1")
     return spark.read.parquet(f"{base}/v1").select("row_key", "column_name", "value")
+
+
+def serving_cell_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which value each serving cell held from when to when; the history table is stored."""
+    return stored(spark, serving.cell_history(tables.cell_puts(spark, source_dir)), "serving_cell_history")

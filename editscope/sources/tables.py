@@ -6,6 +6,7 @@ A source folder holds one Parquet dataset per table, named
 * ``dump_lines`` - raw XML history dump, one row per text line
   (``file_name``, ``line_no``, ``line``).
 * ``reexport_lines`` - a later export of the history, in the same layout.
+* ``later_dump_lines`` - the pages of ``dump_lines`` exported again, in the same layout.
 * ``revision_feed`` - speed-layer change events, delivered at least once.
 * ``edit_count_lines``, ``contributor_stat_lines``,
   ``clean_contributor_lines`` - lines of tab-separated part files
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 DUMP_LINES = "dump_lines"
 REEXPORT_LINES = "reexport_lines"
+LATER_DUMP_LINES = "later_dump_lines"
 REVISION_FEED = "revision_feed"
 EDIT_COUNT_LINES = "edit_count_lines"
 CONTRIBUTOR_STAT_LINES = "contributor_stat_lines"
@@ -43,6 +45,10 @@ def reexport_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, REEXPORT_LINES).select("file_name", "line_no", "line")
 
 
+def later_dump_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, LATER_DUMP_LINES).select("file_name", "line_no", "line")
+
+
 def revision_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, REVISION_FEED)
 
