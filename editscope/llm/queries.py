@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editscope.config import run_dir
 from editscope.llm import (
     byte_bpe,
     embedding_dedup,
     exact_dedup,
+    filter_audit,
+    hard_negatives,
     html_text,
     jaccard_join,
     language_id,
@@ -16,6 +19,7 @@ from editscope.llm import (
     secret_scan,
     substring_dedup,
     toxicity,
+    warc,
 )
 from editscope.llm.common import crc_bucket, read
 
@@ -93,3 +97,35 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Vectors linked by a cosine of at least 0.95."""
     return embedding_dedup.near_vectors(spark, read(spark, source_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every web page written to WARC archives and read back through their index."""
+    folder = run_dir(spark, "warc")
+    index = warc.write_archives(spark, read(spark, source_dir, "pages"), folder)
+    return warc.read_records(index, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
+def embedding_hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, with components as whole 256ths.
+
+    Every seventh vector gets the label after its own, so that labels and
+    neighbourhoods don't coincide.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    # A component that is not finite stays as it is, and its row is left out.
+    whole = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.when(F.abs(x) < float("inf"), F.floor(x * 256).cast("double")).otherwise(x))
+    vectors = read(spark, source_dir, "embeddings").select("vec_id", whole.alias("embedding"), label.alias("label"))
+    found = hard_negatives.mine_hard_negatives(spark, vectors, F.col("vec_id") % 100 == 0)
+    return found.select(
+        "anchor_id", "positive_id", "rank", "negative_id",
+        F.col("positive_score").cast("bigint").alias("positive_score"), F.col("negative_score").cast("bigint").alias("negative_score"),
+    )
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove in every order of application, per language."""
+    failed = filter_audit.failed_filters(read(spark, source_dir, "documents"), read(spark, source_dir, "labels"))
+    return filter_audit.audit_filters(failed, "ABCDE")
