@@ -15,6 +15,8 @@ from editscope.llm.tokens import SPLIT_PATTERN, load_ranks, ranks_file
 #: Distinct pre-tokens that a Python worker remembers, and how many are merged in one matrix.
 CACHE_SIZE = 300_000
 MATRIX_CELLS = 1 << 21
+#: Longer pre-tokens are merged by themselves.
+LONG_WORD = 1 << 10
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _NO_RANK = np.int32(2**31 - 1)
 
@@ -70,14 +72,49 @@ class MatrixBpe:
         """Ids of each word.  Words of similar length share a padded matrix, so padding stays below half."""
         out: list[np.ndarray] = [np.zeros(0, np.int32)] * len(words)
         sizes = np.array([len(w) for w in words])
-        buckets = np.ceil(np.log2(np.maximum(sizes, 1))).astype(int)
-        for bucket in np.unique(buckets):
+        for i in np.flatnonzero(sizes > LONG_WORD):
+            out[i] = self._merge_long(words[i])
+        buckets = np.where(sizes > LONG_WORD, -1, np.ceil(np.log2(np.maximum(sizes, 1)))).astype(int)
+        for bucket in np.unique(buckets[buckets >= 0]):
             members = np.flatnonzero(buckets == bucket)
             step = max(1, MATRIX_CELLS >> int(bucket))
             for at in range(0, len(members), step):
                 self._merge_matrix(words, members[at : at + step], 1 << int(bucket), out)
         return out
 
+    def _merge_long(self, word: bytes) -> np.ndarray:
+        """Ids of one long word; each round merges every pair of the lowest rank, from the left.
+
+        One pair at a time would take as many rounds as there are letters.  The
+        result is the same: merging a pair can't give rise to a pair of a lower
+        rank, as each token of the vocabulary is what merging its own bytes gives.
+        """
+        ids = self._bytes[np.frombuffer(word, np.uint8)]
+        while True:
+            n = len(ids)
+            after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+            merged = np.full(n, _NO_RANK)
+            merged[:-1] = self._pairs.find(ids[:-1], ids[1:])
+            there, left = np.ones(n, bool), n
+            # Merged neighbours leave gaps; once half is gaps, the arrays are compacted.
+            while 2 * left > n and (rank := merged.min()) != _NO_RANK:
+                at = np.flatnonzero(merged == rank)
+                alone = np.r_[True, at[1:] != after[at[:-1]]]  # not overlapping the pair before it
+                place = np.arange(len(at))
+                at = at[(place - np.maximum.accumulate(np.where(alone, place, 0))) % 2 == 0]
+                gone = after[at]
+                following = after[gone]
+                ids[at], after[at] = rank, following
+                there[gone], merged[gone], merged[at] = False, _NO_RANK, _NO_RANK
+                left -= len(at)
+                inside, first = following < n, before[at] >= 0
+                before[following[inside]] = at[inside]
+                for a, b in ((at[inside], following[inside]), (before[at[first]], at[first])):
+                    merged[a] = self._pairs.find(ids[a], ids[b])
+            ids = ids[there]
+            if 2 * left > n:
+                return ids
+
     def _merge_matrix(self, words: list[bytes], members: np.ndarray, width: int, out: list[np.ndarray]) -> None:
         padded = b"".join(words[i].ljust(width, b"\0") for i in members)
         ids = self._bytes[np.frombuffer(padded, np.uint8)].reshape(len(members), width)

@@ -27,6 +27,12 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def numbered(frame: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The frame with columns ``c0, c1, ...``, which no added column clashes with, and the new name of each old one."""
+    names = {old: f"c{i}" for i, old in enumerate(frame.columns)}
+    return frame.toDF(*names.values()), names
+
+
 def crc_bucket(column: str, modulus: int) -> Column:
     """A stable split of rows: crc32 of the id written as text, modulo ``modulus``."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % modulus

@@ -41,7 +41,13 @@ def exact_duplicates(
     all marked as kept, each counting in ``group_size``; a row with a null id
     stays only if its group has no id at all.  An empty table gives an empty result.
     """
-    text = docs.select(F.col(id_col).alias("doc_id"), normalised(F.col(text_col)).alias("text"))
+    return _judged(docs, id_col, text_col, content_hash)
+
+
+def _judged(docs: DataFrame, id_col: str, text_col: str, content_hash: Callable[[Column], Column], *kept: Column) -> DataFrame:
+    """:func:`exact_duplicates` with the columns ``kept`` of each row."""
+    text = docs.select(F.col(id_col).alias("doc_id"), normalised(F.col(text_col)).alias("text"), *kept)
+    more = text.columns[2:]
     hashed = text.withColumn("text_sha256", F.sha2("text", 256)).withColumn("h", content_hash(F.col("text_sha256")))
 
     # Grouping on the text itself compares the bytes of a hash group.
@@ -53,7 +59,7 @@ def exact_duplicates(
     )
     one = F.col("n_texts") == 1
     return (
-        hashed.select("doc_id", "text_sha256", "h")
+        hashed.select("doc_id", "text_sha256", "h", *more)
         .join(groups, ["h", "text_sha256"])
         .withColumn("keep_id", F.when(one, F.col("first_id")).otherwise(F.col("doc_id")))
         .select(
@@ -62,11 +68,15 @@ def exact_duplicates(
             F.when(one, F.col("copies")).otherwise(F.lit(1).cast("bigint")).alias("group_size"),
             F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
             "text_sha256",
+            *more,
         )
     )
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    dropped = exact_duplicates(docs, id_col, text_col).where("not kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """The documents that stay, with all their columns.
+
+    Every row is judged by itself: a repeated or null id takes no other text with it.
+    """
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    return _judged(docs, id_col, text_col, hash128, row).where("kept").select("row.*")

@@ -19,6 +19,7 @@ from editscope.llm.common import (
     ngram_hashes,
     string_buffers,
     word_hashes,
+    numbered,
 )
 
 SHINGLE = 5
@@ -257,3 +258,19 @@ def near_duplicates(
         "doc_id", "n_shingles", F.col("doc_id").alias("component_id")
     )
     return grouped.union(alone)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each group of near duplicates, with all its columns; the one with the smallest id where ids are unique.
+
+    Rows with a null or repeated id are told apart by a hash of id and text, so
+    every row is judged by its own text.
+    """
+    rows, names = numbered(docs)
+    own_id, text = names[id_col], names[text_col]
+    odd = rows.groupBy(F.col(own_id).alias("odd")).count().where("count > 1 or odd is null").select("odd")
+    odd = checkpointed(spark, odd)
+    key = F.when(F.col("n_odd").isNull(), F.col(own_id)).otherwise(F.xxhash64(own_id, text)).alias("key")
+    keyed = rows.join(odd.withColumn("n_odd", F.lit(1)), F.col(own_id).eqNullSafe(F.col("odd")), "left").select("*", key)
+    dropped = near_duplicates(spark, keyed, "key", text).where("doc_id <> component_id").select(F.col("doc_id").alias("key"))
+    return keyed.join(dropped, "key", "left_anti").select(*(F.col(new).alias(old) for old, new in names.items()))

@@ -18,12 +18,14 @@ from editscope.llm.common import id_and_text
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 #: Training reads at most so many documents of each language (those with the smallest hash of
-#: their id) and the most frequent words in them.
-TRAIN_DOCS, TRAIN_WORDS = 1_000, 60_000
+#: their id) and the most frequent words in them, for each language by itself.
+TRAIN_DOCS, TRAIN_WORDS = 1_000, 15_000
 #: Letter runs longer than this are scored in parts.
 PART = 32
 LONGEST_PIECE = 12
 CACHE_SIZE = 300_000
+#: A text's mean log chance counts so many ordinary letters (-2 each) too: a few odd words condemn no short text.
+MILD_LETTERS = 20
 _LETTERS = re.compile(r"[^\W\d_]+")
 _START = "▁"  # how the vocabulary marks the start of a word
 UNDETERMINED = "und"
@@ -135,14 +137,18 @@ class Identifier:
         self._known.update(zip(words, range(len(self._logs), len(self._logs) + len(words)), strict=True))
         self._logs = np.concatenate([self._logs, total])
 
-    def identify(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text and its posterior chance, all languages being as likely before."""
+    def identify(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The likeliest language of each text, its posterior chance, and the log chance that it gives a letter.
+
+        The posterior compares the learned languages only (all being as likely
+        before); a text in none of them shows in the chance of its letters.
+        """
         words = [_LETTERS.findall(text.lower()) for text in texts]
         if len(self._known) > CACHE_SIZE:
             self._known, self._logs = {}, self._logs[:0]
         if fresh := list({w for some in words for w in some} - self._known.keys()):
             self._learn(fresh)
-        names, scores = [], np.zeros(len(texts))
+        names, scores, letters = [], np.zeros(len(texts)), np.full(len(texts), np.nan)
         for i, some in enumerate(words):
             if not some or not self._model.languages:
                 names.append(UNDETERMINED)
@@ -151,7 +157,8 @@ class Identifier:
             best = int(logs.argmax())
             names.append(self._model.languages[best])
             scores[i] = 1 / np.exp(logs - logs[best]).sum()
-        return names, scores
+            letters[i] = (logs[best] - 2 * MILD_LETTERS) / (sum(map(len, some)) + MILD_LETTERS)
+        return names, scores, letters
 
 
 def train(counts: dict[str, dict[str, int]], pieces: list[str], rounds: int = 4) -> LanguageModel:
@@ -207,9 +214,11 @@ def train_from_table(
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = low.withColumn("n", F.row_number().over(order)).where(F.col("n") <= TRAIN_DOCS).drop("n")
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
+    most = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     rows = (
         id_and_text(docs, id_col, text_col).join(F.broadcast(chosen), "doc_id").select("lang", words.alias("word"))
-        .groupBy("lang", "word").count().orderBy(F.desc("count"), "lang", "word").limit(TRAIN_WORDS).collect()
+        .groupBy("lang", "word").count().withColumn("n", F.row_number().over(most)).where(F.col("n") <= TRAIN_WORDS)
+        .select("lang", "word", "count").collect()
     )
     counts: dict[str, dict[str, int]] = {}
     for lang, word, n in rows:
@@ -220,23 +229,25 @@ def train_from_table(
 def identify_documents(
     docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()
 ) -> DataFrame:
-    """``lang_pred`` and ``score`` of every whole text, after its id or the columns named in ``keep``.
+    """``lang_pred``, ``score`` and ``letter_log`` of every whole text, after its id or the columns named in ``keep``.
 
-    A null text and one without a letter are ``und`` with score 0.  Repeated
+    ``letter_log`` is the mean log chance of a letter in the language found.
+    A null text and one without a letter are ``und`` with score 0 and no ``letter_log``.  Repeated
     rows and null ids are kept; an empty table gives an empty result.
     """
     kept = docs.select(*(keep or [id_col])).schema
-    schema = StructType([*kept, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    schema = StructType([*kept, StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("letter_log", DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identifier = model.identifier()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                names, scores = identifier.identify([text or "" for text in part[text_col].to_pylist()])
+                names, scores, letters = identifier.identify([text or "" for text in part[text_col].to_pylist()])
                 columns = {name: part[name] for name in kept.names}
                 yield pa.RecordBatch.from_pydict(
-                    columns | {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores, pa.float64())}
+                    columns | {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores, pa.float64()),
+                               "letter_log": pa.array(letters, pa.float64(), from_pandas=True)}
                 )
 
     return docs.select(*dict.fromkeys([*kept.names, text_col])).mapInArrow(run, schema)

@@ -11,6 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editscope.llm.common import numbered
+
 #: A candidate: 16 or more characters of a key alphabet with a digit and a letter among them.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}={0,2}"
 
@@ -166,15 +168,17 @@ def redact_secrets(
     docs: DataFrame, model: RandomForestClassificationModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The same documents with every credential replaced by ``[SECRET]``; all other columns stay."""
+    rows, names = numbered(docs)
+    own_id, text = names[id_col], names[text_col]
     secrets = (
-        scan_secrets(docs, model, id_col, text_col).where("is_secret")
-        .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("candidate").alias("_secrets"))
+        scan_secrets(rows, model, own_id, text).where("is_secret")
+        .groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("candidate").alias("secrets"))
     )
     # Longer ones first, so that none is replaced inside another.
-    longest = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
-    clean = F.aggregate(longest, F.col(text_col), lambda text, secret: F.replace(text, secret, F.lit("[SECRET]")))
+    longest = F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a))
+    clean = F.aggregate(longest, F.col(text), lambda text, secret: F.replace(text, secret, F.lit("[SECRET]")))
     return (
-        docs.join(secrets, F.col(id_col).eqNullSafe(F.col("_id")), "left")
-        .withColumn(text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(clean))
-        .select(docs.columns)
+        rows.join(secrets, F.col(own_id).eqNullSafe(F.col("of")), "left")
+        .withColumn(text, F.when(F.col("secrets").isNull(), F.col(text)).otherwise(clean))
+        .select(*(F.col(new).alias(old) for old, new in names.items()))
     )

@@ -87,3 +87,13 @@ def test_encoding_a_table(docs, codec):
     got = {r.doc_id: r for r in encode_documents(docs([(1, "the the"), (2, None), (3, "b" * 9000)])).collect()}
     assert got[2].ids == [] and bytes(got[3].decoded) == b"b" * 9000
     assert got[1].ids == codec[1].encode_ordinary("the the")
+
+
+def test_long_words_merge_like_the_library(codec):
+    own, library = codec
+    rng = np.random.default_rng(1)
+    for letters in ("a", "ab", "etaoin", "abcdefghijklmnopqrstuvwxyzé"):
+        word = "".join(rng.choice(list(letters), 60_000))
+        assert next(own.encode([word])) == library.encode_ordinary(word)
+    # What merging all pairs of a rank at once rests on.
+    assert all(library.encode_single_token(t) == i and library._encode_single_piece(t) == [i] for i, t in enumerate(own._bpe.tokens))
