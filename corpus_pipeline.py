@@ -14,20 +14,20 @@ from pyspark.sql import functions as F
 
 from editscope.config import run_dir
 from editscope.llm import exact_dedup, jaccard_join, language_id, packing, secret_scan
-from editscope.llm.common import read
+from editscope.llm.common import numbered, read
 
-#: A document stays from this chance of its likeliest language on.
-MIN_LANGUAGE_SCORE = 0.5
+#: A document stays from this chance of its likeliest language on, if the language gives its
+#: letters this mean log chance.  Texts in a learned language lie above -6, others mostly below -7.5.
+MIN_LANGUAGE_SCORE, MIN_LETTER_LOG = 0.5, -7.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without letters and those of no clear language; ``lang`` becomes the language found."""
+    """Drop documents without letters and those in none of the learned languages; ``lang`` becomes the language found."""
     model = language_id.train_from_table(docs)
-    columns = [c for c in docs.columns if c != "lang"]
-    found = language_id.identify_documents(docs, model, keep=columns)
-    return found.where((F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("lang_pred") != language_id.UNDETERMINED)).select(
-        *(F.col("lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns)
-    )
+    rows, names = numbered(docs)
+    found = language_id.identify_documents(rows, model, text_col=names["text"], keep=rows.columns)
+    known = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("letter_log") >= MIN_LETTER_LOG)
+    return found.where(known).select(*(F.col("lang_pred" if old == "lang" else new).alias(old) for old, new in names.items()))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -36,10 +36,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of each group of near-duplicate documents the one with the smallest id stays."""
-    groups = jaccard_join.near_duplicates(spark, docs)
-    dropped = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near-duplicate documents one stays."""
+    return jaccard_join.drop_near_duplicates(spark, docs)
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
