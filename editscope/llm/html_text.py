@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from editscope.llm.common import string_buffers, word_hashes
 
-#: Pages read to train on: those with the smallest hash of their id.
-TRAIN_PAGES = 400
+#: Pages read to train on: those with the smallest hash of their id, up to a megabyte each.
+TRAIN_PAGES, TRAIN_PAGE_BYTES = 400, 1 << 20
+#: Blocks that the network reads together, padding included, and blocks in one piece of a training page.
+BATCH_BLOCKS, TRAIN_BLOCKS = 1 << 15, 200
 PATH_SIZE, WORD_SIZE, NUMBERS, HIDDEN = 64, 24, 4, 16
 INPUTS = PATH_SIZE + WORD_SIZE + NUMBERS
 
@@ -31,25 +33,30 @@ SILENT = "script|style|noscript|template|svg|math|iframe|object|textarea|select|
 #: Elements that a new one of the same kind closes.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
+_TEXT_ELEMENTS = frozenset("p li h1 h2 h3 h4 h5 h6 blockquote pre dt dd figcaption".split())
+
 #: Names of elements, classes and ids that usually hold the article, and those that hold anything else.
 CONTENT_NAMES = "article main content post entry story body text blog news".split()
+ARTICLE_NAMES = frozenset(CONTENT_NAMES[:6])
 OTHER_NAMES = (
     "nav header footer aside form menu sidebar ad ads advert promo sponsor banner comment comments reply cookie notice "
     "alert share social related widget breadcrumb pagination login newsletter subscribe popup copyright toolbar button"
 ).split()
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|$)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-z][a-z0-9-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
+#: Class names that say what else the page has, as in "has-sidebar".
+_MODIFIERS = re.compile(r"\b(?:has|with|without|no|show|hide)[-_][\w-]+")
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 
 @dataclass
 class Block:
-    """A run of text without a block element inside; ``path`` names its open elements from the outside in."""
+    """A run of text without a block element inside; ``path`` has the names of each open element from the outside in."""
 
-    path: tuple[str, ...]
+    path: tuple[tuple[str, ...], ...]
     text: str
     linked: int = 0  # characters inside links
 
@@ -72,7 +79,7 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         if pieces:
             if joined := " ".join("".join(pieces).split()):
-                out.append(Block(tuple(name for _, names in open_ for name in names), joined, linked))
+                out.append(Block(tuple(names for _, names in open_), joined, linked))
             pieces.clear()
             linked = 0
 
@@ -96,24 +103,44 @@ def blocks(page: str) -> list[Block]:
                 if tag in SELF_CLOSING and open_ and open_[-1][0] == tag:
                     open_.pop()
                 names = " ".join(filter(None, (x for found in _NAMES.findall(token[4]) for x in found)))
-                open_.append((tag, (tag, *re.findall(r"[a-z]+", names.lower()))))
+                open_.append((tag, (tag, *re.findall(r"[a-z]+", _MODIFIERS.sub(" ", names.lower())))))
     text(page[at:])
     close()
     return out
 
 
+def telling_names(path: tuple[tuple[str, ...], ...]) -> set[str]:
+    """All names on a path but those that say nothing about a block.
+
+    Names of the page's own body describe the page, and a header inside an
+    article is part of it.
+    """
+    names: set[str] = set()
+    for own in path:
+        if own[0] in ("html", "body"):
+            continue
+        names |= set(own) - {"div"} - ({"header"} if names & ARTICLE_NAMES else set())
+    return names
+
+
 @dataclass
 class Inputs:
-    """Turns the blocks of a page into the numbers that the network reads."""
+    """Turns the blocks of a page into the numbers that the network reads.
+
+    Only ``names`` count (None: all): one that no training page had would share
+    its places with names that mean something.
+    """
 
-    _paths: dict[tuple[str, ...], np.ndarray] = field(default_factory=dict)
+    names: set[str] | None = None
+    _paths: dict[tuple[tuple[str, ...], ...], np.ndarray] = field(default_factory=dict)
 
-    def _path(self, path: tuple[str, ...]) -> np.ndarray:
+    def _path(self, path: tuple[tuple[str, ...], ...]) -> np.ndarray:
         if (vector := self._paths.get(path)) is None:
             if len(self._paths) > 50_000:
                 self._paths.clear()
             vector = np.zeros(PATH_SIZE, np.float32)
-            for name in set(path) - {"html", "body", "div"}:
+            names = telling_names(path)
+            for name in names if self.names is None else names & self.names:
                 h = zlib.crc32(name.encode())
                 vector[h % PATH_SIZE] += 1
                 vector[(h >> 8) % PATH_SIZE] += 1
@@ -141,6 +168,7 @@ class BlockLabeller:
     """Two LSTMs, one reading the page from each end, and a logistic output for every block."""
 
     def __init__(self, seed: int = 3):
+        self.names: set[str] = set()  # seen in training
         rng = np.random.default_rng(seed)
         shape = (INPUTS + HIDDEN, 4 * HIDDEN)
         self.weights = [
@@ -201,7 +229,7 @@ class BlockLabeller:
             out += [gw, gb]
         return [*out, np.einsum("pb,pbu->u", error, states), np.array([error.sum()])]
 
-    def fit(self, pages: list[np.ndarray], labels: list[np.ndarray], steps: int = 150, batch: int = 48) -> None:
+    def fit(self, pages: list[np.ndarray], labels: list[np.ndarray], steps: int = 200, batch: int = 48) -> None:
         """Adam over random batches of pages."""
         rng, m, v = np.random.default_rng(5), [0.0] * 6, [0.0] * 6
         for step in range(1, steps + 1):
@@ -224,40 +252,60 @@ def pad(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
-def known_label(path: tuple[str, ...]) -> bool | None:
+def known_label(path: tuple[tuple[str, ...], ...]) -> bool | None:
     """Whether names that authors give their elements mark a block as main text; None if they don't tell."""
-    if any(name in OTHER_NAMES for name in path):
+    names = telling_names(path)
+    if names & set(OTHER_NAMES):
         return False
-    return True if any(name in CONTENT_NAMES[:6] for name in path) else None
+    return True if names & ARTICLE_NAMES else None
 
 
-def _restyled(page: list[Block], rng: np.random.Generator) -> list[Block]:
-    """The page as another site might build it: containers renamed, and a comment or notice put among the article."""
+def _restyled(page: list[Block], rng: np.random.Generator, hidden: bool) -> list[Block]:
+    """The page as another site might build it: containers renamed, and comments, notices and headings of other parts put in.
+
+    ``hidden`` leaves out all telling names and builds the page of plain
+    elements or table cells, so that only texts, links and neighbours tell.
+    """
     content, other = rng.choice(CONTENT_NAMES[:6]), rng.choice(OTHER_NAMES, 4)
+    plain = ((("div",),), (("table",), ("tr",), ("td",)), (("section",),))[int(rng.integers(3))]
+
+    def renamed(name: str) -> str:
+        if name in CONTENT_NAMES:
+            return str(content)
+        return str(other[zlib.crc32(name.encode()) % 4]) if name in OTHER_NAMES else name
+
     out = []
     for i, b in enumerate(page):
-        names = tuple(
-            str(content) if n in CONTENT_NAMES else str(other[zlib.crc32(n.encode()) % 4]) if n in OTHER_NAMES else n
-            for n in b.path
-        )
+        if hidden:
+            last = b.path[-1][0] if b.path else "div"
+            out.append(Block((*plain, (last,)) if last in _TEXT_ELEMENTS else plain, b.text, b.linked))
+            continue
+        names = tuple(tuple(renamed(n) for n in own) for own in b.path)
         out.append(Block(names, b.text, b.linked))
         if rng.random() < 0.1:
             quoted = page[int(rng.integers(len(page)))]
-            out.append(Block((*names, "div", str(rng.choice(OTHER_NAMES))), quoted.text, quoted.linked))
+            around, inside = names[: int(rng.choice([2, len(names)]))], ((), (("h2",),), (("p",),))[int(rng.integers(3))]
+            out.append(Block((*around, ("div", str(rng.choice(OTHER_NAMES))), *inside), quoted.text, quoted.linked))
     return out
 
 
 def train(pages: list[str]) -> BlockLabeller:
-    """Train on pages whose element names tell what is main text, as they are and restyled."""
+    """Train on pages whose element names tell what is main text: as they are, restyled, and without those names."""
     rng, inputs, model = np.random.default_rng(1), Inputs(), BlockLabeller()
     x, y = [], []
     for page in pages:
-        plain = blocks(page)[:200]
-        for version in (plain, _restyled(plain, rng), _restyled(plain, rng)) if plain else ():
-            labels = [known_label(b.path) for b in version]
-            if any(labels):
-                x.append(inputs.page(version))
-                y.append(np.array([bool(label) for label in labels], float))
+        plain = blocks(page)
+        known = [bool(known_label(b.path)) for b in plain]
+        if not any(known):
+            continue
+        restyled = _restyled(plain, rng, hidden=False)
+        versions = [(plain, known), (restyled, [bool(known_label(b.path)) for b in restyled]), (_restyled(plain, rng, hidden=True), known)]
+        for version, labels in versions:
+            model.names.update(*(telling_names(b.path) for b in version))
+            rows = inputs.page(version)
+            for at in range(0, len(rows), TRAIN_BLOCKS):
+                x.append(rows[at : at + TRAIN_BLOCKS])
+                y.append(np.array(labels[at : at + TRAIN_BLOCKS], float))
     if x:
         model.fit(x, y)
     return model
@@ -265,11 +313,23 @@ def train(pages: list[str]) -> BlockLabeller:
 
 def train_from_table(table: DataFrame, id_col: str = "page_id", html_col: str = "html") -> BlockLabeller:
     """Train on a bounded sample (``TRAIN_PAGES``)."""
-    ids = table.where(F.col(html_col).isNotNull()).select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(TRAIN_PAGES)
+    ids = table.where(F.octet_length(html_col) <= TRAIN_PAGE_BYTES).select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(TRAIN_PAGES)
     rows = table.select(id_col, html_col).join(F.broadcast(ids.distinct()), id_col).toArrow()
     return train([page for page in rows.sort_by(id_col)[html_col].to_pylist() if page])
 
 
+def _batches(sizes: list[int]) -> Iterator[list[int]]:
+    """Pages of similar length, at most 64 and ``BATCH_BLOCKS`` blocks with padding; a longer page is alone."""
+    some: list[int] = []
+    for i in sorted((i for i, n in enumerate(sizes) if n), key=sizes.__getitem__):
+        if some and (len(some) == 64 or (len(some) + 1) * sizes[i] > BATCH_BLOCKS):
+            yield some
+            some = []
+        some.append(i)
+    if some:
+        yield some
+
+
 def extract_text(
     table: DataFrame, model: BlockLabeller, id_col: str = "page_id", html_col: str = "html", keep: str = "url"
 ) -> DataFrame:
@@ -280,14 +340,13 @@ def extract_text(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs = Inputs()
+        inputs = Inputs(model.names)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 pages = [blocks(page) for page in part["html"].to_pylist()]
                 texts = [""] * len(pages)
-                order = sorted((i for i, page in enumerate(pages) if page), key=lambda i: len(pages[i]))
-                for some in (order[i : i + 64] for i in range(0, len(order), 64)):
+                for some in _batches([len(page) for page in pages]):
                     x, mask = pad([inputs.page(pages[i]) for i in some])
                     for i, chance in zip(some, model.chances(x, mask)[0]):
                         texts[i] = " ".join(b.text for b, p in zip(pages[i], chance) if p >= 0.5)
