@@ -6,12 +6,13 @@ and read back.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from editscope.operators import contributors, dump, exports, feed, graphs, page_history, revert_patterns, storm_periods
+from editscope.operators import contributors, dump, exports, feed, graphs, page_history, revert_patterns, risk, storm_periods
 from editscope.plans.dump_jobs import dump_revisions
 from editscope.plans.exchange import stored
 from editscope.sources import tables
@@ -120,3 +121,18 @@ def coordinated_revert_groups(spark: SparkSession, source_dir: str) -> DataFrame
     return groups.join(partners, "node").join(members, "label").select(
         F.col("node").alias("account"), F.col("label").alias("group_name"), "members", "partners"
     )
+
+
+#: Edits from this day on are scored; all that the model learns from happened before.
+SCORED_FROM = datetime(2025, 1, 21, tzinfo=timezone.utc)
+
+
+def edit_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each recent edit is to be undone, learned from the edits before and what became of them."""
+    lines = tables.later_dump_lines(spark, source_dir)
+    revisions = stored(spark, dump.extract_revisions(lines, identity=True, times=True), "later_revisions")
+    placed = stored(spark, page_history.page_positions(revisions, keep=("comment",)), "page_positions")
+    reverts = stored(spark, page_history.exact_reverts(placed), "exact_reverts")
+    fate = page_history.edit_survival(placed, reverts).select("revision_id", "survival_seconds")
+    edits = risk.known_before(stored(spark, risk.edits_and_fates(placed, fate), "edit_fates"))
+    return risk.score_edits(stored(spark, edits, "edit_features"), SCORED_FROM)
