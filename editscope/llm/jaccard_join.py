@@ -21,6 +21,7 @@ from editscope.llm.common import (
     word_hashes,
     numbered,
 )
+from editscope.plans.exchange import stored
 
 SHINGLE = 5
 #: Similarity from which two documents link, in hundredths.
@@ -269,8 +270,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "do
     rows, names = numbered(docs)
     own_id, text = names[id_col], names[text_col]
     odd = rows.groupBy(F.col(own_id).alias("odd")).count().where("count > 1 or odd is null").select("odd")
-    odd = checkpointed(spark, odd)
-    key = F.when(F.col("n_odd").isNull(), F.col(own_id)).otherwise(F.xxhash64(own_id, text)).alias("key")
-    keyed = rows.join(odd.withColumn("n_odd", F.lit(1)), F.col(own_id).eqNullSafe(F.col("odd")), "left").select("*", key)
+    # Stored, its size is known: there are few such ids, and Spark then moves no text to look them up.
+    odd = stored(spark, odd.withColumn("is_odd", F.lit(True)), "odd_ids")
+    key = F.when(F.col("is_odd"), F.xxhash64(own_id, text)).otherwise(F.col(own_id)).alias("key")
+    keyed = rows.join(odd, F.col(own_id).eqNullSafe(F.col("odd")), "left").select(*rows.columns, key)
     dropped = near_duplicates(spark, keyed, "key", text).where("doc_id <> component_id").select(F.col("doc_id").alias("key"))
     return keyed.join(dropped, "key", "left_anti").select(*(F.col(new).alias(old) for old, new in names.items()))
