@@ -87,7 +87,7 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     The credential itself is not repeated: its digest and length tell findings apart.
     """
     model = secret_scan.train_filter(secret_scan.template_findings(spark))
-    found = secret_scan.scan_secrets(read(spark, source_dir, "documents"), model, path_col="source")
+    found = secret_scan.scan_secrets(read(spark, source_dir, "documents"), model)
     return found.select(
         "doc_id", F.sha2("candidate", 256).alias("candidate_sha256"), F.length("candidate").alias("length"),
         "score", "is_secret",
