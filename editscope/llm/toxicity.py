@@ -21,8 +21,10 @@ from editscope.llm.common import id_and_text
 TRAIN_TOXIC, TRAIN_ORDINARY = 2_000, 5_000
 #: Words of a window, bytes of the shared and of the own part of a dictionary, compression level.
 WINDOW_WORDS, SHARED_BYTES, OWN_BYTES, LEVEL = 12, 12_000, 3_000, 6
-#: A word belongs to toxic text from this log-likelihood ratio and this ratio of document frequencies.
+#: A word or stem belongs to toxic text from this log-likelihood ratio and this ratio of document frequencies.
 MIN_G2, MIN_LIFT = 30.0, 4.0
+#: Letters of a stem: insults of inflected languages differ in their endings, and each form alone is rare.
+STEM_LETTERS = range(4, 11)
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -91,6 +93,12 @@ def _distinct_families(texts: Iterable[str]) -> list[str]:
     return out
 
 
+def _words_and_stems(text: str) -> set[str]:
+    """The words of a text and their stems."""
+    words = set(_LETTERS.findall(text.lower()))
+    return words | {word[:n] for word in words for n in STEM_LETTERS if n < len(word)}
+
+
 def _joined(words: Iterable[str], size: int) -> tuple[bytes, int]:
     """As many of the words as fit in ``size`` bytes, and how many these are."""
     out, used = [], 0
@@ -105,14 +113,15 @@ def _joined(words: Iterable[str], size: int) -> tuple[bytes, int]:
 def train(toxic: Iterable[str], ordinary: Iterable[str]) -> ToxicityModel:
     """Train both dictionaries and the calibration.
 
-    Both dictionaries hold the same common words; one adds the words that set
-    toxic text apart, the other as many further ordinary words.  So ordinary
+    Both dictionaries hold the same common words; one adds the words and stems that
+    set toxic text apart, the other as many further ordinary words.  So ordinary
     windows compress to the same length with either, and what differs is toxic.
     """
     toxic, ordinary = _distinct_families(toxic), _distinct_families(ordinary)
     n_toxic, n_ordinary = max(1, len(toxic)), max(1, len(ordinary))
-    in_toxic = Counter(word for text in toxic for word in sorted(set(_LETTERS.findall(text.lower()))))
-    in_ordinary = Counter(word for text in ordinary for word in sorted(set(_LETTERS.findall(text.lower()))))
+    in_toxic = Counter(word for text in toxic for word in sorted(_words_and_stems(text)))
+    in_ordinary = Counter(word for text in ordinary for word in _words_and_stems(text) if word in in_toxic)
+    plain = Counter(word for text in ordinary for word in sorted(set(_LETTERS.findall(text.lower()))))
 
     def lift(word: str) -> float:
         return (in_toxic[word] + 0.5) / n_toxic / ((in_ordinary[word] + 0.5) / n_ordinary)
@@ -122,8 +131,13 @@ def train(toxic: Iterable[str], ordinary: Iterable[str]) -> ToxicityModel:
         expected = (a + b) * n_toxic / (n_toxic + n_ordinary)
         return 2 * (a * math.log(a / expected) + (b * math.log(b / (a + b - expected)) if b else 0))
 
-    marked = sorted((w for w in in_toxic if lift(w) >= MIN_LIFT and g2(w) >= MIN_G2), key=g2, reverse=True)
-    common = [word for word, _ in in_ordinary.most_common() if lift(word) < 1.5]
+    # Of a word and its stems the one that tells most stays, of equal ones the longest.
+    marked: list[str] = []
+    telling = (word for word in in_toxic if lift(word) >= MIN_LIFT and g2(word) >= MIN_G2)
+    for word in sorted(telling, key=lambda word: (-g2(word), -len(word), word)):
+        if not any(word.startswith(other) or other.startswith(word) for other in marked):
+            marked.append(word)
+    common = [word for word, _ in plain.most_common() if lift(word) < 1.5]
     shared, used = _joined(common, SHARED_BYTES)
     own, _ = _joined(marked, OWN_BYTES)
     other = _joined(common[used:], len(own))[0].ljust(len(own))
