@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 
 from editscope.config import run_dir
 from editscope.functions import xml_escape
-from editscope.operators import approx, articles, contributor_rollup, contributors, dump, feed, live_contention
+from editscope.operators import (
+    approx,
+    articles,
+    contributor_rollup,
+    contributors,
+    dump,
+    feed,
+    live_contention,
+    top_summaries,
+)
 from editscope.plans.exchange import stored
 from editscope.sources import tables
 
@@ -126,3 +135,11 @@ def article_contributor_rollup(spark: SparkSession, source_dir: str) -> DataFram
     path = run_dir(spark, "contributor_rollup")
     contributor_rollup.write_summaries(spark, _feed(spark, source_dir), path)
     return contributor_rollup.distinct_contributors(spark, path, REPORT_RANGES)
+
+
+def weekly_top_articles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store one summary of edited titles per day, and report the 20 busiest articles of every week from them."""
+    path = run_dir(spark, "top_summaries")
+    top_summaries.daily_top_summaries(_feed(spark, source_dir)).write.parquet(path)
+    week = F.to_date(F.date_trunc("week", "day"))
+    return top_summaries.top_articles_by(spark.read.parquet(path), week, 20).withColumnRenamed("span", "week")
