@@ -22,8 +22,10 @@ from editscope.operators import articles, dump
 from editscope.plans.dump_jobs import file_key, read_revisions, write_revisions
 from editscope.plans.table_jobs import stored_article_edits
 from editscope.sources import tables
-from editscope.streaming.feed_streams import StormTable, parquet_stream, revision_title_counts
+from editscope.streaming.feed_streams import StormTable, revision_title_counts, stream_in_batches
 
+#: Micro-batches in which a stream reads the revisions that have landed.
+STREAM_BATCHES = 10
 LEDGER_SCHEMA = StructType([StructField("file_name", StringType()), StructField("version", LongType())])
 
 
@@ -170,14 +172,15 @@ def revisions_ingest_resume(spark: SparkSession, source_dir: str) -> DataFrame:
 def revisions_storm_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Storm table kept by a stream over the revisions table as the dump ingest lands files.
 
-    The ingest writes a folder for each dump file; the stream reads the revisions
-    folder one landed file at a time (no deduplication is needed: each
-    revision is written once) and keeps lifetime counts per title.
+    The ingest writes a folder for each dump file; the stream reads the landed
+    files one at a time, or several at once if there are more than ``STREAM_BATCHES``
+    (no deduplication is needed: each revision is written once), and keeps
+    lifetime counts per title.
     """
     base = run_dir(spark, "revisions_storm_stream")
     ingest = RevisionIngest(f"{base}/ingest")
     ingest.run(spark, tables.dump_lines(spark, source_dir))
     table = StormTable(f"{base}/storm")
-    revisions = parquet_stream(spark, ingest.table, max_files_per_trigger=1)
+    revisions = stream_in_batches(spark, ingest.table, STREAM_BATCHES)
     table.start_counts(revision_title_counts(revisions)).awaitTermination()
     return table.read(spark)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from line_tables import lines_df
 from editscope.operators import articles, dump, feed, serving
-from editscope.plans import dump_jobs
+from editscope.plans import dump_jobs, incremental
 from editscope.plans.incremental import RevisionIngest
 from editscope.streaming import feed_streams
 from editscope.streaming.feed_streams import StormTable, parquet_stream, stop_after
@@ -202,3 +204,14 @@ def test_files_read_out_of_arrival_order_fail_instead_of_losing_records(spark, t
     query.awaitTermination()
     with pytest.raises(RuntimeError, match="arrival order"):
         feed_streams.require_no_drops(query)
+
+
+def test_many_landed_files_are_read_in_few_batches(spark, tmp_path, monkeypatch):
+    text = "<title>T</title>\n" + "<revision>\n</revision>\n" * 100
+    files = [lines_df(spark, f"{i:02d}.xml", text) for i in range(12)]
+    reduce(DataFrame.unionByName, files).coalesce(1).write.parquet(f"{tmp_path}/dump_lines.parquet")
+    monkeypatch.setattr(incremental, "run_dir", lambda spark, job: f"{tmp_path}/{job}")
+    got = incremental.revisions_storm_stream(spark, str(tmp_path)).collect()
+    assert [tuple(row) for row in got] == [("T", 1200)]
+    batches = [f for f in (tmp_path / "revisions_storm_stream/storm/checkpoint/commits").iterdir() if f.name.isdigit()]
+    assert 1 < len(batches) <= incremental.STREAM_BATCHES
