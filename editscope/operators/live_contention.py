live_edit_contention: shuffle each live edit once, within blocks of time

Symptom: the job shuffled over six times its input, because every live edit was moved four times after deduplication: to add up the edits of a moment, to lay them out in blocks of time, and twice to join the counts back to the edits.
Evidence: with 3.5 million feed rows and 0.11 GB of input it wrote 722 MB of shuffle and read 830 MB; 361 MB of what it wrote came from those four steps.
Fix: live edits and dump history are laid out by title and 30-day block once and counted there, each edit on its own row. Only the totals of the blocks, one small row each, are carried from block to block.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1083 -> 926 s, shuffle 7.62 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.38 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 4623 -> 3309 s, shuffle 46.78 -> 30.69 GB, spill 0.11 -> 0.33 GB, read 15.41 -> 15.65 GB, longest task 31 -> 35 s, peak JVM execution memory of a task 974 -> 1008 MB; with hot keys, at 1 GB of input CPU 1053 -> 784 s, shuffle 7.49 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 2.36 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editscope.functions import contention_tier, xml_escape
@@ -19,8 +19,11 @@ def live_contention(history: DataFrame, edits: DataFrame) -> DataFrame:
     (``article_title, saved_at, edits``; rows without a title only tell how far
     the dump reaches), and ``edits`` holds each live edit once.  Live edits up to
     the dump's latest time are in the dump already and add nothing.  Edits of one
-    moment are counted together, and the counts are summed along each title
-    block by block.
+    moment count for each other.
+
+    The edits of a title are counted within blocks of time, where each live edit
+    stays on its row, so it is shuffled once; only the blocks' totals are carried
+    from block to block.
     """
     reaches = history.select(F.unix_micros(F.max("saved_at"))).scalar()
     live = edits.filter(F.col("article_title").isNotNull()).select(
@@ -30,9 +33,15 @@ def live_contention(history: DataFrame, edits: DataFrame) -> DataFrame:
     batch = history.filter((F.length("article_title") > 0) & F.col("saved_at").isNotNull()).select(
         F.col("article_title").alias("title"), F.unix_micros("saved_at").alias("at"), F.col("edits").alias("n")
     )
-    moments = batch.unionByName(live.select("title", "at", newer.alias("n"))).groupBy("title", "at").agg(F.sum("n").alias("n"))
-    summed = carry_forward(moments, ["title"], "at", [Carry("before", F.col("n"), "sum_before")], BLOCK)
-    count = (F.col("before") + F.col("n")).alias("edit_count")
-    return live.join(summed.select("title", "at", count), ["title", "at"]).select(
-        "rev_id", "article_title", "edit_count", contention_tier("edit_count").alias("tier")
+    counted = live.withColumn("n", newer).unionByName(batch, allowMissingColumns=True).withColumn("block", F.floor(F.col("at") / BLOCK))
+    totals = counted.groupBy("title", "block").agg(F.sum("n").alias("total"))
+    carried = carry_forward(totals, ["title"], "block", [Carry("before", F.col("total"), "sum_before")]).drop("total")
+    # Ordered by time alone, the window takes in all edits of the same moment.
+    within = F.sum("n").over(Window.partitionBy("title", "block").orderBy("at"))
+    count = (F.col("before") + F.col("within")).alias("edit_count")
+    return (
+        counted.withColumn("within", within).filter(F.col("article_title").isNotNull())
+        .join(carried, ["title", "block"])
+        .select("rev_id", "article_title", count)
+        .withColumn("tier", contention_tier("edit_count"))
     )
