@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -91,6 +92,33 @@ def test_hourly_counts_drop_records_received_too_late(spark, tmp_path):
     assert got == {("A", 12): 3, ("A", 13): 1}
 
 
+def test_hourly_counts_shuffle_and_keep_one_time_per_revision(spark, tmp_path):
+    land = str(tmp_path / "land")
+    _land(spark, _feed_rows(), land, 1)
+    counts = feed_streams.hourly_counts(parquet_stream(spark, land))
+    plan = counts._jdf.queryExecution().analyzed().toString()
+    (keys,) = [line for line in plan.splitlines() if "Deduplicate [" in line]
+    assert re.findall(r"(\w+)#", keys) == ["article_title", "window_start", "rev_id"]
+
+
+def test_closed_hours_leave_the_state_and_keep_their_counts(spark, tmp_path):
+    land = str(tmp_path / "land")
+    for day in range(4):
+        at = T0 + timedelta(days=day)
+        # An exact copy and a retry of the first revision, a second revision, and one without a title.
+        rows = [(10 * day + i, at, at + timedelta(seconds=5 * i), 10 * day + rev, 1, title, "u", 1, None, None, False)
+                for i, rev, title in ((0, 0, "A"), (0, 0, "A"), (1, 0, "A"), (2, 1, "A"), (3, 2, None))]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(land)
+    log = UpdateLog(str(tmp_path / "log"), ["article_title", "window_start"], feed_streams.HOURLY_COUNTS)
+    query = feed_streams.start_update_stream(
+        feed_streams.hourly_counts(parquet_stream(spark, land, max_files_per_trigger=1)), log, str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    feed_streams.require_no_drops(query)
+    assert [r.edit_count for r in log.current(spark).collect()] == [2] * 4
+    kept = [operator["numRowsTotal"] for operator in query.recentProgress[-1]["stateOperators"]]
+    assert sorted(kept) == [1, 2]  # only the last day's hour and its two revisions
+
+
 def test_dedup_stream_writes_each_revision_once(spark, tmp_path):
     land = str(tmp_path / "land")
     df = _land(spark, _feed_rows(), land, 4)
